@@ -60,11 +60,9 @@ def truthy(value: Column) -> Column:
     and empty lists or dicts; everything else is true, including the texts
     ``'0'`` and ``'false'``.
     """
-    j = F.to_json(value)
-    is_string = j.startswith('"')
-    numeric_zero = (~is_string) & F.coalesce(j.try_cast("double") == 0, F.lit(False))
-    falsy = j.isin("null", "false", '""', "[]", "{}") | numeric_zero
-    return F.when(value.isNull(), F.lit(False)).otherwise(~falsy)
+    j = F.coalesce(F.to_json(value), F.lit("null"))
+    numeric_zero = F.coalesce(F.try_variant_get(value, "$", "double") == 0, F.lit(False)) & ~is_text(value)
+    return ~(j.isin("null", "false", '""', "[]", "{}") | numeric_zero)
 
 
 def is_text(value: Column) -> Column:

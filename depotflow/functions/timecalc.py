@@ -51,7 +51,7 @@ def duration_label(seconds: Column) -> Column:
 
 def round6(x: Column) -> Column:
     """Round to 6 decimals, half to even on the exact binary value."""
-    return F.format_number(x, "0.000000").cast("double")
+    return F.call_function("format_number", x, F.lit("0.000000")).cast("double")
 
 
 def day_of(ts: Column) -> Column:

@@ -60,39 +60,61 @@ def request_intake(export_jobs: DataFrame) -> DataFrame:
 
     One row per pending request of a known kind, with ``reason`` NULL when
     valid; rejected rows carry NULL parameters.  Activity bounds are parsed
-    as ``YYYY-M-DTH:M`` local time and shifted by the fixed offset.
+    as ``YYYY-M-DTH:M`` local time and shifted by the fixed offset.  Each
+    step is its own projection, so every parsed value is computed once.
     """
-    reqs = pending_requests(export_jobs).select(
+    parsed = pending_requests(export_jobs).select(
         F.col("id").alias("job_id"), F.col("table_name").alias("kind"),
         parse_payload(F.col("search_values")).alias("_p"))
     p = F.col("_p")
-    oid, lo, hi = param(p, "order_id"), param(p, "min"), param(p, "max")
-    act, host = param(p, "action"), param(p, "local_host")
-    oid_text = value_text(oid)
-    order_num = F.when(oid_text.rlike(WHOLE_NUMBER), oid_text.try_cast("bigint"))
-    lo_ts = F.when(is_text(lo), parse_minute(value_text(lo)))
-    hi_ts = F.when(is_text(hi), parse_minute(value_text(hi)))
+    keys = {"_oid": "order_id", "_lo": "min", "_hi": "max", "_act": "action", "_host": "local_host"}
+    values = parsed.select("job_id", "kind", p.isNull().alias("_bad"),
+                           *[param(p, key).alias(name) for name, key in keys.items()])
+    judged = values.select(
+        "job_id", "kind", "_bad",
+        *[truthy(F.col(name)).alias(f"{name}_true") for name in keys],
+        value_text(F.col("_oid")).alias("_oid_text"),
+        F.when(is_text(F.col("_lo")), value_text(F.col("_lo"))).alias("_lo_text"),
+        F.when(is_text(F.col("_hi")), value_text(F.col("_hi"))).alias("_hi_text"),
+        value_text(F.col("_act")).alias("_act_text"))
+    typed = judged.select(
+        "*",
+        F.when(F.col("_oid_text").rlike(WHOLE_NUMBER), F.col("_oid_text").try_cast("bigint"))
+         .alias("_order_num"),
+        parse_minute(F.col("_lo_text")).alias("_lo_ts"),
+        parse_minute(F.col("_hi_text")).alias("_hi_ts"))
     kind = F.col("kind")
-    reason = (F.when(p.isNull(), F.lit(BAD_PAYLOAD))
-              .when((kind == ORDERS) & ~truthy(oid), F.lit(MISSING_ORDER_ID))
-              .when((kind == ORDERS) & order_num.isNull(), F.lit(BAD_ORDER_ID))
-              .when((kind == ORDERS_LOGS) & ~(truthy(lo) & truthy(hi)), F.lit(MISSING_RANGE))
-              .when((kind == ORDERS_LOGS) & (lo_ts.isNull() | hi_ts.isNull()), F.lit(BAD_TIME)))
-    staged = reqs.select("job_id", "kind", "_p", reason.alias("reason"),
-                         order_num.alias("_order_id"), lo_ts.alias("_lo"), hi_ts.alias("_hi"),
-                         F.when(truthy(act), value_text(act)).alias("_action"),
-                         truthy(host).alias("_host"))
+    reason = (F.when(F.col("_bad"), F.lit(BAD_PAYLOAD))
+              .when((kind == ORDERS) & ~F.col("_oid_true"), F.lit(MISSING_ORDER_ID))
+              .when((kind == ORDERS) & F.col("_order_num").isNull(), F.lit(BAD_ORDER_ID))
+              .when((kind == ORDERS_LOGS) & ~(F.col("_lo_true") & F.col("_hi_true")),
+                    F.lit(MISSING_RANGE))
+              .when((kind == ORDERS_LOGS) & (F.col("_lo_ts").isNull() | F.col("_hi_ts").isNull()),
+                    F.lit(BAD_TIME)))
+    reasoned = typed.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return staged.select(
+    return reasoned.select(
         "job_id", "kind",
-        F.when(ok & (kind == ORDERS), F.col("_order_id")).alias("order_id"),
-        F.when(ok & (kind == ORDERS_LOGS), shift_hours(F.col("_lo"))).alias("range_lo"),
-        F.when(ok & (kind == ORDERS_LOGS), shift_hours(F.col("_hi"))).alias("range_hi"),
-        F.when(ok, F.col("_action")).alias("action"),
-        F.when(ok, F.col("_host")).alias("local_host"),
+        F.when(ok & (kind == ORDERS), F.col("_order_num")).alias("order_id"),
+        F.when(ok & (kind == ORDERS_LOGS), shift_hours(F.col("_lo_ts"))).alias("range_lo"),
+        F.when(ok & (kind == ORDERS_LOGS), shift_hours(F.col("_hi_ts"))).alias("range_hi"),
+        F.when(ok & F.col("_act_true"), F.col("_act_text")).alias("action"),
+        F.when(ok, F.col("_host_true")).alias("local_host"),
         "reason")
 
 
+def settled_intake(export_jobs: DataFrame) -> DataFrame:
+    """:func:`request_intake`, materialized once by a reliable checkpoint.
+
+    The intake is small (one row per served request) but its parsing
+    expressions are large; fixing it before it feeds joins keeps every later
+    plan, and each adaptive re-plan, small, and the served set stable.
+    """
+    from depotflow.session import shared_dir
+    shared_dir(export_jobs.sparkSession)
+    return request_intake(export_jobs).checkpoint(eager=True)
+
+
 def valid_requests(intake: DataFrame, kind: str) -> DataFrame:
     return intake.where((F.col("kind") == kind) & F.col("reason").isNull())
 
@@ -191,7 +213,7 @@ def overlapping_range_requests(intake: DataFrame) -> DataFrame:
 
 def request_queue_status(export_jobs: DataFrame) -> DataFrame:
     """Requests per stored (kind, status), how many are served and valid."""
-    intake = request_intake(export_jobs).select(F.col("job_id").alias("_jid"),
+    intake = settled_intake(export_jobs).select(F.col("job_id").alias("_jid"),
                                                 F.col("reason").isNull().alias("_valid"))
     served = is_served(export_jobs)
     joined = (export_jobs.select("id", "table_name", "status", served.alias("_served"))
@@ -200,3 +222,16 @@ def request_queue_status(export_jobs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("_served"), 1)).alias("served"),
         F.count(F.when(F.col("_served") & F.col("_valid"), 1)).alias("valid"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+OLDEST_PENDING_REQUESTS_SQL = """
+SELECT * FROM export_jobs
+WHERE status = 'pending' AND table_name IN ('orders', 'orders_logs')
+ORDER BY id LIMIT 1
+"""
+
+STUCK_REQUESTS_SQL = """
+SELECT id, table_name, percent FROM export_jobs WHERE status = 'processing'
+"""

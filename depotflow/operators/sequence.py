@@ -35,29 +35,49 @@ _HAS_PRED = "_scan_has_pred"
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  prev: Sequence[str] = (), fill: Sequence[str] = (),
-                 position: str | None = None, buckets: int | None = None) -> DataFrame:
+                 prior_max: Sequence[str] = (), running_sum: Sequence[str] = (),
+                 position: str | None = None, buckets: int | None = None,
+                 keep_bucket: bool = False) -> DataFrame:
     """Add ordered-scan columns to ``df`` within each group of ``keys``.
 
     * ``prev_<c>`` for each ``c`` in ``prev``: the value of ``c`` on the
       previous row of the group in ``order`` (NULL on the group's first row);
     * ``<c>_filled`` for each ``c`` in ``fill``: the last non-null ``c`` on
       this row or any earlier row of the group;
+    * ``prior_max_<c>`` for each ``c`` in ``prior_max``: the largest ``c``
+      on the earlier rows of the group (NULL if none);
+    * ``cum_<c>`` for each ``c`` in ``running_sum``: the sum of ``c`` over
+      this row and all earlier rows of the group;
     * ``position`` (if named): the 1-based position of the row in its group.
 
     ``order`` must be unique within a group (append ``id``) so the result is
     deterministic.  Null keys form a group of their own.
+
+    A second scan over the output of a first one (same keys and order) must
+    reuse the first scan's buckets: pass ``keep_bucket=True`` to the first.
+    Both halves of the second scan then read one and the same range split
+    instead of sampling a new one each.
     """
     keys, order, prev, fill = list(keys), list(order), list(prev), list(fill)
+    prior_max, running_sum = list(prior_max), list(running_sum)
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn(_BUCKET, F.spark_partition_id())
+    if _BUCKET in df.columns:
+        ranged = df
+    else:
+        sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
+        ranged = df.repartitionByRange(n, *sort_cols).withColumn(_BUCKET, F.spark_partition_id())
 
     order_key = F.struct(*[F.col(c) for c in order])
     aggs = [F.count(F.lit(1)).alias("_scan_n")]
-    aggs += [F.max_by(F.col(c), order_key).alias(f"_scan_last_{c}") for c in prev]
+    # The last row's value of the leading order column is simply its maximum,
+    # which aggregates in a hash table; other columns need max_by.
+    aggs += [(F.max(c) if c == order[0] else F.max_by(F.col(c), order_key)).alias(f"_scan_last_{c}")
+             for c in prev]
     aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_scan_lastnn_{c}")
              for c in fill]
+    aggs += [F.max(c).alias(f"_scan_max_{c}") for c in prior_max]
+    aggs += [F.sum(c).alias(f"_scan_sum_{c}") for c in running_sum]
     summary = ranged.groupBy(*keys, _BUCKET).agg(*aggs)
 
     by_bucket = Window.partitionBy(*keys).orderBy(_BUCKET)
@@ -67,6 +87,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.lag(f"_scan_last_{c}").over(by_bucket).alias(c) for c in prev],
         *[F.last(f"_scan_lastnn_{c}", ignorenulls=True).over(earlier).alias(f"_scan_fill_{c}")
           for c in fill],
+        *[F.max(f"_scan_max_{c}").over(earlier).alias(f"_scan_pmax_{c}") for c in prior_max],
+        *[F.sum(f"_scan_sum_{c}").over(earlier).alias(f"_scan_psum_{c}") for c in running_sum],
         F.coalesce(F.sum("_scan_n").over(earlier), F.lit(0)).alias(_OFFSET),
         (F.row_number().over(by_bucket) > 1).alias(_HAS_PRED),
     ).where(F.col(_HAS_PRED)).drop(_HAS_PRED).withColumn(_REAL, F.lit(0))
@@ -74,17 +96,25 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     real = ranged.withColumn(_REAL, F.lit(1)).withColumn(_OFFSET, F.lit(0).cast("long"))
     for c in fill:
         real = real.withColumn(f"_scan_fill_{c}", F.col(c))
+    for c in prior_max:
+        real = real.withColumn(f"_scan_pmax_{c}", F.col(c))
+    for c in running_sum:
+        real = real.withColumn(f"_scan_psum_{c}", F.col(c))
     both = real.unionByName(ghosts, allowMissingColumns=True)
 
     w = Window.partitionBy(*keys, _BUCKET).orderBy(_REAL, *order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     out = both.select(
         "*",
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
         *[F.last(f"_scan_fill_{c}", ignorenulls=True).over(upto).alias(f"{c}_filled") for c in fill],
+        *[F.max(f"_scan_pmax_{c}").over(before).alias(f"prior_max_{c}") for c in prior_max],
+        *[F.sum(f"_scan_psum_{c}").over(upto).alias(f"cum_{c}") for c in running_sum],
         *([(F.sum(_REAL).over(upto) + F.sum(_OFFSET).over(upto)).alias(position)] if position else []),
     )
-    helpers = [_BUCKET, _REAL, _OFFSET] + [f"_scan_fill_{c}" for c in fill]
+    helpers = ([_REAL, _OFFSET] + ([] if keep_bucket else [_BUCKET]) + [f"_scan_fill_{c}" for c in fill]
+               + [f"_scan_pmax_{c}" for c in prior_max] + [f"_scan_psum_{c}" for c in running_sum])
     return out.where(F.col(_REAL) == 1).drop(*helpers)
 
 
