@@ -20,10 +20,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    # An empty string is written as "" and NULL as nothing, so both survive.
-    "emptyValue": '""',
     "nullValue": "",
 }
+# An empty string is written as "" and NULL as a bare empty field.  On
+# reading, the parser hands a bare empty field over as ``nullValue`` (a NUL
+# character here, which turns it into NULL) and a quoted one as the empty
+# string, so NULL and '' both survive the round trip.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
@@ -32,7 +36,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols))
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -59,4 +63,4 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
