@@ -31,8 +31,17 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                     fmt: str = "parquet") -> None:
-    """Replace the partitions present in ``df`` and keep all others."""
+                     fmt: str = "parquet", rebalance: bool = False) -> None:
+    """Replace the partitions present in ``df`` and keep all others.
+
+    With ``rebalance`` the rows are first shuffled by the partition columns
+    under a rebalance hint: adaptive execution then packs small partitions
+    into one task and splits a large one over several, so each output folder
+    gets a few files of the advisory size instead of one small file from
+    every task that happened to hold some of its rows.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_cols))
     if fmt == "csv":
