@@ -45,6 +45,8 @@ def connected_positions(barcodes: DataFrame, max_rounds: int = 100) -> DataFrame
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("curr_stk_id"),
                                              F.col("label").alias("group_id"), "group_size")
