@@ -114,8 +114,10 @@ def volume_forecast(daily: DataFrame, horizon_days: int = 28, history_end: dt.da
     Per warehouse, a least-squares line of daily events over the day number
     is fitted, and each weekday gets the mean ratio of actual to fitted
     events.  The forecast covers the ``horizon_days`` after the history's
-    last day.  Days without events count as zero.
+    last day.  Days without events count as zero.  Events whose position
+    resolves to no warehouse belong to no warehouse and get no forecast.
     """
+    daily = daily.where(F.col("warehouse_id").isNotNull())
     if history_end is not None:
         daily = daily.where(F.col("day") <= F.lit(history_end))
     span = daily.groupBy("warehouse_id").agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"))

@@ -168,8 +168,25 @@ def test_risk_model_scores_only_later_scans_and_beats_the_base_rate(spark, root)
     assert model_loss <= base_loss + 0.02
 
 
-def test_forecast_follows_each_warehouses_fitted_line(spark, root):
+def test_forecast_equals_a_per_warehouse_least_squares_fit(spark, root):
+    t = WarehouseTables(spark, root)
+    from depotflow.operators import models
+    daily = models.daily_warehouse_volume(t.orders_logs, t.current_stocks, t.boxes,
+                                          t.locations).toPandas()
     got = jobs.daily_volume_forecast(spark, root).toPandas()
-    assert len(got) > 0 and (got.iloc[:, -1] >= 0).all()
-    per = got.groupby(got.columns[0], dropna=False).size()
-    assert (per == 28).all()
+    assert set(got.warehouse_id) == set(daily.warehouse_id.dropna())
+    for wh, rows in daily.dropna(subset=["warehouse_id"]).groupby("warehouse_id"):
+        days = pd.to_datetime(rows.day)
+        full = pd.Series(0.0, index=pd.date_range(days.min(), days.max(), freq="D"))
+        full[days.to_numpy()] = rows.events.to_numpy(dtype=float)
+        x = np.arange(len(full), dtype=float)
+        slope, intercept = np.polyfit(x, full.to_numpy(), 1) if len(full) > 1 else (0.0, full.mean())
+        fit = np.maximum(intercept + slope * x, 1e-9)
+        factor = pd.Series(full.to_numpy(), index=full.index.dayofweek).groupby(level=0).sum() / \
+            pd.Series(fit, index=full.index.dayofweek).groupby(level=0).sum()
+        future = pd.date_range(full.index[-1] + pd.Timedelta(days=1), periods=28, freq="D")
+        xf = np.arange(len(full), len(full) + 28, dtype=float)
+        want = np.maximum(0.0, (intercept + slope * xf) * factor.reindex(future.dayofweek).fillna(1.0).to_numpy())
+        mine = got[got.warehouse_id == wh].sort_values("day")
+        assert list(pd.to_datetime(mine.day)) == list(future)
+        assert np.allclose(mine.forecast_events.to_numpy(), want, rtol=1e-6, atol=1e-6)
