@@ -53,6 +53,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` must be unique within a group (append ``id``) so the result is
     deterministic.  Null keys form a group of their own.
 
+    ``buckets`` (default: ``spark.sql.shuffle.partitions``) is the number of
+    range buckets, and one task sorts one bucket; on large inputs choose it so
+    that a bucket holds about a gigabyte of the shuffled columns.  The count
+    is fixed rather than adaptive because both halves of the scan must see
+    the same split.
+
     A second scan over the output of a first one (same keys and order) must
     reuse the first scan's buckets: pass ``keep_bucket=True`` to the first.
     Both halves of the second scan then read one and the same range split
