@@ -25,7 +25,10 @@ def tables(spark: SparkSession, root: str) -> WarehouseTables:
 
 
 def next_request(intake: DataFrame, kind: str):
-    """The lowest-id valid request of a kind (one row), or None."""
+    """The lowest-id valid request of a kind (one row), or None.
+
+    Only one small row is taken, so the intake needs no checkpoint here.
+    """
     return rq.valid_requests(intake, kind).orderBy("job_id").first()
 
 
@@ -76,7 +79,7 @@ def request_range_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def order_lines_report(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    req = next_request(rq.settled_intake(t.export_jobs), rq.ORDERS)
+    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS)
     if req is None:
         return reports.order_lines_enriched(t, t.order_items.limit(0))
     return reports.order_lines_report(t, req["order_id"])
@@ -84,7 +87,7 @@ def order_lines_report(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_report(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    req = next_request(rq.settled_intake(t.export_jobs), rq.ORDERS_LOGS)
+    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS_LOGS)
     if req is None:
         return reports.activity_report(t, None, None)
     return reports.activity_report(t, req["range_lo"], req["range_hi"], req["action"])
@@ -92,7 +95,7 @@ def activity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_summary(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    req = next_request(rq.settled_intake(t.export_jobs), rq.ORDERS_LOGS)
+    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS_LOGS)
     if req is None:
         return reports.activity_summary(t, None, None)
     return reports.activity_summary(t, req["range_lo"], req["range_hi"], req["action"])
