@@ -151,16 +151,22 @@ def log_span(logs: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
+def action_column(collation: str | None = None) -> "F.Column":
+    """The log's ``action``, under ``collation`` if one is named."""
+    return F.collate(F.col("action"), collation) if collation else F.col("action")
+
+
 def range_request_matches(intake: DataFrame, logs: DataFrame,
-                          span: tuple[dt.datetime | None, dt.datetime | None] | None = None
-                          ) -> DataFrame:
+                          span: tuple[dt.datetime | None, dt.datetime | None] | None = None,
+                          collation: str | None = None) -> DataFrame:
     """Every valid activity request paired with every log row it selects.
 
     A row matches when ``range_lo <= created_at <= range_hi`` and, if the
     request names an action, the action is equal (case and spaces count).
     The range join is an equi-join on the calendar day followed by the exact
     test: each request is exploded over the days it covers, clamped to the
-    log's own span so that a range of years cannot explode.  Returns the log
+    log's own span so that a range of years cannot explode.  ``collation``
+    compares actions as in :func:`depotflow.plans.reports.select_events`.  Returns the log
     columns with ``job_id`` in front.
     """
     if span is None:
@@ -178,7 +184,7 @@ def range_request_matches(intake: DataFrame, logs: DataFrame,
     dated = logs.where(F.col("created_at").isNotNull()).withColumn("_log_day", F.to_date("created_at"))
     cond = ((F.col("_log_day") == F.col("_day"))
             & F.col("created_at").between(F.col("range_lo"), F.col("range_hi"))
-            & (F.col("_req_action").isNull() | (F.col("action") == F.col("_req_action"))))
+            & (F.col("_req_action").isNull() | (action_column(collation) == F.col("_req_action"))))
     return dated.join(days, cond, "inner").select("job_id", *logs.columns)
 
 

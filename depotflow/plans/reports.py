@@ -49,31 +49,36 @@ def activity_enriched(t: WarehouseTables, logs: DataFrame | None = None) -> Data
 
 
 def select_events(logs: DataFrame, range_lo: dt.datetime, range_hi: dt.datetime,
-                  action: str | None = None) -> DataFrame:
-    """Log rows with ``range_lo <= created_at <= range_hi`` and the action, if any."""
+                  action: str | None = None, collation: str | None = None) -> DataFrame:
+    """Log rows with ``range_lo <= created_at <= range_hi`` and the action, if any.
+
+    Actions compare exactly by default; ``collation`` (for example
+    ``"UTF8_LCASE"``) compares them under that collation instead, for
+    sources whose text comparison ignores case.
+    """
     cond = F.col("created_at").between(F.lit(range_lo).cast("timestamp_ntz"),
                                        F.lit(range_hi).cast("timestamp_ntz"))
     if action is not None:
-        cond = cond & (F.col("action") == F.lit(action))
+        cond = cond & (requests.action_column(collation) == F.lit(action))
     return logs.where(cond)
 
 
 def activity_report(t: WarehouseTables, range_lo: dt.datetime, range_hi: dt.datetime,
-                    action: str | None = None) -> DataFrame:
+                    action: str | None = None, collation: str | None = None) -> DataFrame:
     """The activity report of one range and optional action."""
-    gapped = with_gaps(select_events(t.orders_logs, range_lo, range_hi, action),
+    gapped = with_gaps(select_events(t.orders_logs, range_lo, range_hi, action, collation),
                        band="ElapsedBand")
     return enrich.enrich_activity(gapped, _profile(t, False), t.customers, t.users,
                                   enrich.ACTIVITY_REPORT_COLUMNS)
 
 
 def activity_summary(t: WarehouseTables, range_lo: dt.datetime, range_hi: dt.datetime,
-                     action: str | None = None) -> DataFrame:
+                     action: str | None = None, collation: str | None = None) -> DataFrame:
     """The two summary rows of one range and optional action (none if empty).
 
     It needs no dimension table, so none is joined.
     """
-    gapped = with_gaps(select_events(t.orders_logs, range_lo, range_hi, action)
+    gapped = with_gaps(select_events(t.orders_logs, range_lo, range_hi, action, collation)
                        .select("id", "created_at"))
     return summary_rows(gapped)
 

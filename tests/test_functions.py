@@ -50,3 +50,38 @@ def test_duration_label_and_rounding(spark):
     bands = spark.createDataFrame([(4,), (5,), (9,), (10,), (None,)], "v BIGINT").select(
         timecalc.gap_band(F.col("v")).alias("b"))
     assert [r["b"] for r in bands.collect()] == ["green", "orange", "orange", "red", None]
+
+
+def test_action_filter_can_ignore_case(spark):
+    import datetime as dt
+
+    from depotflow.plans import reports
+    # made-up log rows whose stored actions differ only in case
+    logs = spark.createDataFrame(
+        [(1, "pick", dt.datetime(2024, 1, 1, 8)), (2, "PICK", dt.datetime(2024, 1, 1, 9)),
+         (3, "move", dt.datetime(2024, 1, 1, 10))],
+        "id BIGINT, action STRING, created_at TIMESTAMP_NTZ")
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    exact = reports.select_events(logs, lo, hi, "pick")
+    folded = reports.select_events(logs, lo, hi, "pick", collation="UTF8_LCASE")
+    assert sorted(r["id"] for r in exact.collect()) == [1]
+    assert sorted(r["id"] for r in folded.collect()) == [1, 2]
+
+
+def test_bulk_range_matches_can_ignore_case(spark):
+    import datetime as dt
+
+    from depotflow.operators import requests as rq
+    # made-up requests and log rows
+    logs = spark.createDataFrame(
+        [(1, "pick", dt.datetime(2024, 1, 1, 8)), (2, "PICK", dt.datetime(2024, 1, 2, 9)),
+         (3, "move", dt.datetime(2024, 1, 1, 10))],
+        "id BIGINT, action STRING, created_at TIMESTAMP_NTZ")
+    intake = spark.createDataFrame(
+        [(7, rq.ORDERS_LOGS, None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3), "pick", None)],
+        "job_id BIGINT, kind STRING, order_id BIGINT, range_lo TIMESTAMP_NTZ, "
+        "range_hi TIMESTAMP_NTZ, action STRING, reason STRING")
+    exact = rq.range_request_matches(intake, logs)
+    folded = rq.range_request_matches(intake, logs, collation="UTF8_LCASE")
+    assert sorted(r["id"] for r in exact.collect()) == [1]
+    assert sorted(r["id"] for r in folded.collect()) == [1, 2]
