@@ -127,7 +127,7 @@ def test_sample_is_repeatable_and_near_its_fraction(spark, root, frames):
     b = sorted(r["id"] for r in jobs.sampled_log_audit(spark, root).collect())
     assert a == b and set(a) <= set(logs.id)
     n, p = len(logs), 0.01
-    assert abs(len(a) - n * p) <= 5 * math.sqrt(n * p * (1 - p))
+    assert abs(len(a) - n * p) <= 4 * math.sqrt(n * p * (1 - p))
     other = sorted(r["id"] for r in jobs.sampled_log_audit(spark, root, seed=18).collect())
     assert other != a
 
@@ -190,3 +190,16 @@ def test_forecast_equals_a_per_warehouse_least_squares_fit(spark, root):
         mine = got[got.warehouse_id == wh].sort_values("day")
         assert list(pd.to_datetime(mine.day)) == list(future)
         assert np.allclose(mine.forecast_events.to_numpy(), want, rtol=1e-6, atol=1e-6)
+
+
+def test_sample_keeps_the_large_customers_share(spark):
+    root = data_dir("sf0.1")
+    logs = WarehouseTables(spark, root).orders_logs
+    sample = jobs.sampled_log_audit(spark, root)
+    top = (logs.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
+           .orderBy(F.col("count").desc(), F.col("customer_id")).first()["customer_id"])
+    n, k = logs.count(), sample.count()
+    assert k >= 1000
+    in_log = logs.where(F.col("customer_id") == top).count() / n
+    in_sample = sample.where(F.col("customer_id") == top).count() / k
+    assert abs(in_log - in_sample) <= 0.02
