@@ -203,3 +203,22 @@ def test_sample_keeps_the_large_customers_share(spark):
     in_log = logs.where(F.col("customer_id") == top).count() / n
     in_sample = sample.where(F.col("customer_id") == top).count() / k
     assert abs(in_log - in_sample) <= 0.02
+
+
+def test_queue_status_counts_equal_a_grouping_of_the_requests(spark):
+    for scale in ["sf0.01", "odd"]:
+        root = data_dir(scale)
+        t = WarehouseTables(spark, root)
+        jobs_df = t.export_jobs.select("id", "table_name", "status").toPandas()
+        valid = {int(r["job_id"]) for r in rq.request_intake(t.export_jobs).collect()
+                 if r["reason"] is None}
+        want = {}
+        for r in jobs_df.itertuples():
+            key = (None if pd.isna(r.table_name) else r.table_name,
+                   None if pd.isna(r.status) else r.status)
+            served = r.status == "pending" and r.table_name in ("orders", "orders_logs")
+            n, s, v = want.get(key, (0, 0, 0))
+            want[key] = (n + 1, s + served, v + (served and int(r.id) in valid))
+        got = {(r["table_name"], r["status"]): (r["requests"], r["served"], r["valid"])
+               for r in jobs.request_queue_status(spark, root).collect()}
+        assert got == want
