@@ -222,3 +222,30 @@ def test_queue_status_counts_equal_a_grouping_of_the_requests(spark):
         got = {(r["table_name"], r["status"]): (r["requests"], r["served"], r["valid"])
                for r in jobs.request_queue_status(spark, root).collect()}
         assert got == want
+
+
+def _parse_payload(text):
+    """A plain Python reading of a payload: JSON first, then a Python literal."""
+    import ast
+    import json
+    try:
+        return json.loads(text)
+    except ValueError:
+        try:
+            return ast.literal_eval(text)
+        except (ValueError, SyntaxError):
+            return None
+
+
+def test_request_parameters_equal_a_python_parse(spark):
+    import json
+    for scale in ["sf0.01", "odd"]:
+        root = data_dir(scale)
+        want = set()
+        for r in WarehouseTables(spark, root).export_jobs.select("id", "search_values").collect():
+            payload = None if r["search_values"] is None else _parse_payload(r["search_values"])
+            if isinstance(payload, dict):
+                want |= {(r["id"], k, json.dumps(v, separators=(",", ":"), ensure_ascii=False), bool(v))
+                         for k, v in payload.items()}
+        got = {tuple(x) for x in jobs.request_parameters(spark, root).collect()}
+        assert want and got == want
