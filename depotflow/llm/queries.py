@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import order_sketch_stability, packing, scoring, token_files
+from depotflow.llm import line_runs, mixing, order_sketch_stability, packing, scoring, token_files
 from depotflow.llm.common import stored
 from depotflow.llm.quality import QualityModel
 from depotflow.llm.tokens import tokenizer_file
@@ -14,12 +14,28 @@ from depotflow.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 ACCEPT = 0.3
+MIXING_BLOCK = 200_000   # characters
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def texts_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop the lines that ten or more documents share, and digest what stays of each document."""
+    cleaned = line_runs.without_common_lines(_table(spark, root, "documents").select("doc_id", "text"), min_docs=10)
+    return cleaned.select("doc.doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Interleave all documents so that small sources get more than their natural share."""
+    docs = _table(spark, root, "documents").select("doc_id", "source", F.length("text").alias("size"))
+    volumes = mixing.source_volumes(docs, "source", F.col("size"))
+    mixture = mixing.mixed(docs, mixing.smoothed_parts(volumes), F.col("size"), MIXING_BLOCK, volumes=volumes)
+    return mixture.select("doc.doc_id", "doc.source", "doc.size", "block", "slot", "before")
+
+
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files, read them back, and digest each document."""
     folder = new_run_dir(spark, "token-files")
