@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import line_runs, mixing, order_sketch_stability, packing, scoring, token_files
+from depotflow.llm import jaccard_join, line_runs, mixing, order_sketch_stability, packing, scoring, token_files
 from depotflow.llm.common import stored
 from depotflow.llm.quality import QualityModel
 from depotflow.llm.tokens import tokenizer_file
@@ -36,6 +36,11 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     return mixture.select("doc.doc_id", "doc.source", "doc.size", "block", "slot", "before")
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Link documents that share most of their five-word runs; keep one of each group."""
+    return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+
+
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files, read them back, and digest each document."""
     folder = new_run_dir(spark, "token-files")
