@@ -20,7 +20,7 @@ from math import ceil, floor, log, log2
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import groups, slices, stored
@@ -71,8 +71,13 @@ def repetitions(threshold: float, recall: float, depth: int) -> int:
     return ceil(log(1 - recall) / log(1 - together))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash of a row's id and text."""
+    return F.xxhash64(F.col(id_col).isNull(), id_col, text_col)
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, threshold: float, runs: int) -> DataFrame:
-    """Per document: row number, id, node (a hash of its set), samples, buckets after two splits, set."""
+    """Per document: row number, id, key, node (a hash of its set), samples, buckets after two splits, set."""
     roots = mixed(np.arange(1, runs + 1, dtype=np.uint64))
 
     def sketch(batches):
@@ -88,16 +93,16 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, threshold: float, run
             ends = np.searchsorted(rows[order], np.arange(len(sets) + 1))
             node = np.array([mixed(s + STEP).sum(dtype=np.uint64) for s in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(sets))), batch.column(0), pa.array(node.view(np.int64)),
+                [pa.array(np.arange(row, row + len(sets))), batch.column(0), batch.column(2), pa.array(node.view(np.int64)),
                  pa.array([s.tobytes() for s in samples], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(paths[order].view(np.int64))),
                  pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary())],
-                ["row", "id", "node", "samples", "paths", "hashes"])
+                ["row", "id", "row_key", "node", "samples", "paths", "hashes"])
             row += len(sets)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return stored(docs.select(id_col, text_col).mapInArrow(
-        sketch, f"row long, id {kind}, node long, samples binary, paths array<long>, hashes binary"), "shingle-sets")
+    return stored(docs.select(id_col, text_col, row_key(id_col, text_col).alias("row_key")).mapInArrow(
+        sketch, f"row long, id {kind}, row_key long, node long, samples binary, paths array<long>, hashes binary"), "shingle-sets")
 
 
 def _buckets(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -217,7 +222,7 @@ def _links(cells: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id``, ``n_links`` and ``kept``.
+    """One row per document: its id, ``class_id``, ``n_links``, ``kept`` and ``row_key``.
 
     Two documents are linked if their sets of five-word runs have a Jaccard
     similarity of ``threshold`` or more; texts without words are alike.
@@ -249,8 +254,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     known = stored(weights.select("node", "weight").join(degree, "node", "left").join(labels, "node", "left")
                    .select("node", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                            F.coalesce("label", "node").alias("label")), "classes")
-    own = sketches.select("row", "id", "node").join(known, "node")
+    own = sketches.select("row", "id", "row_key", "node").join(known, "node")
     first = own.groupBy("label").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
     return (own.join(stored(first, "first-of-class"), "label")
             .select(F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "n_links",
-                    (F.col("row") == F.col("first.row")).alias("kept")))
+                    (F.col("row") == F.col("first.row")).alias("kept"), "row_key"))
+
+
+def one_of_each_group(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
+    kept = near_duplicates(docs, threshold, id_col=id_col, text_col=text_col).where("kept").select(F.col("row_key").alias("key"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row_key(id_col, text_col).alias("key"))
+    once = F.row_number().over(Window.partitionBy("key").orderBy("key"))   # a row may be there twice
+    return rows.join(kept, "key").withColumn("copy", once).where("copy = 1").select("doc.*")

@@ -38,7 +38,7 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Link documents that share most of their five-word runs; keep one of each group."""
-    return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+    return jaccard_join.near_duplicates(_table(spark, root, "documents")).drop("row_key")
 
 
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
