@@ -9,6 +9,9 @@ from depotflow.llm.common import stored
 
 STAGES = [
     ("quality classifier", stages.keep_good_texts),
+    ("line dedup", stages.drop_common_lines),
+    ("n-gram Jaccard join", stages.drop_near_copies),
+    ("source mixing", stages.mix_sources),
     ("best-fit packing", stages.pack_sequences),
 ]
 
