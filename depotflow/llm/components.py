@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,13 @@ def components(edges: DataFrame) -> DataFrame:
         ahead = lower.select(F.col("node").alias("lower"), F.col("lower").alias("ahead"))
         labels = stored(lower.select("node", "lower").join(ahead, "lower").select("node", F.least("lower", "ahead").alias("label")),
                         "labels")
+
+
+def local_labels(node: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest node that each node reaches, given which ``left`` rows are linked with which ``right`` rows."""
+    label, before, high = node.copy(), None, np.iinfo(np.int64).max
+    while before is None or (label != before).any():
+        before = label.copy()
+        label[left] = np.minimum(label[left], np.where(linked, label[right], high).min(1, initial=high))
+        label[right] = np.minimum(label[right], np.where(linked, label[left][:, None], high).min(0, initial=high))
+    return label

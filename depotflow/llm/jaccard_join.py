@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import groups, slices, stored
-from depotflow.llm.components import components
+from depotflow.llm.components import components, local_labels
 from depotflow.llm.shingles import STEP, mixed, shingle_sets
 
 SAMPLES = 64       # min-hash values of a set
@@ -206,12 +206,7 @@ def _links(cells: DataFrame, threshold: float) -> DataFrame:
             np.add.at(total, left, (counted * weight[right]).sum(1))
             if not own:
                 np.add.at(total, right, (counted * weight[left][:, None]).sum(0))
-            label, before = node.copy(), None
-            while before is None or (label != before).any():
-                before = label.copy()
-                high = np.iinfo(np.int64).max
-                label[left] = np.minimum(label[left], np.where(found, label[right], high).min(1))
-                label[right] = np.minimum(label[right], np.where(found, label[left][:, None], high).min(0))
+            label = local_labels(node, left, right, found)
             some = np.zeros(len(sets), bool)
             some[left[found.any(1)]] = some[right[found.any(0)]] = True
             yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(total[some]), pa.array(label[some])],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import jaccard_join, line_runs, mixing, order_sketch_stability, packing, scoring, token_files
+from depotflow.llm import embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, scoring, token_files
 from depotflow.llm.common import stored
 from depotflow.llm.quality import QualityModel
 from depotflow.llm.tokens import tokenizer_file
@@ -41,6 +41,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_join.near_duplicates(_table(spark, root, "documents")).drop("row_key")
 
 
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link vectors with a cosine of 0.9 or more; keep one of each group."""
+    return embedding_groups.near_duplicates(_table(spark, root, "embeddings"), threshold=0.9)
+
+
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files, read them back, and digest each document."""
     folder = new_run_dir(spark, "token-files")
