@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, scoring, token_files
+from depotflow.llm import embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, repeated_passages, scoring, token_files
 from depotflow.llm.common import stored
 from depotflow.llm.quality import QualityModel
 from depotflow.llm.tokens import tokenizer_file
@@ -46,6 +46,13 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embedding_groups.near_duplicates(_table(spark, root, "embeddings"), threshold=0.9)
 
 
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Cut passages of 100 bytes that occurred before, and digest what stays of each document."""
+    cut = repeated_passages.without_repeated_passages(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files, read them back, and digest each document."""
     folder = new_run_dir(spark, "token-files")
