@@ -20,12 +20,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import slices, stored
 from depotflow.llm.line_runs import id_ranges
 from depotflow.llm.shingles import STEP, mixed
+from depotflow.session import new_run_dir
 
 LENGTH = 100
 GRAM = 40
@@ -33,6 +35,7 @@ _WIDTH = LENGTH - GRAM + 1                                     # grams in a pass
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, np.uint64)
 _CELL = "gram long, cell long, doc long, at long"              # at: 128 * first start + number of passages
+#: In a scan, ``at`` is negative for cells of earlier batches.
 BEFORE, UNCLEAR, NEW = 0, 1, 2
 
 
@@ -131,7 +134,7 @@ def _scan(batches):
 
 def _scanned(columns: list[np.ndarray], kind: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(kind, pa.int32())],
-                                      ["gram", "cell", "doc", "at", "old", "kind"])
+                                      ["gram", "cell", "doc", "at", "kind"])
 
 
 def _in_order(suffixes: DataFrame) -> DataFrame:
@@ -139,10 +142,30 @@ def _in_order(suffixes: DataFrame) -> DataFrame:
 
 
 class SuffixLevels:
-    """Suffix arrays of the batches added so far; later batches must have higher document numbers."""
+    """Suffix arrays of the batches added so far; later batches must have higher document numbers.
 
-    def __init__(self):
+    The arrays lie in a folder of their own, which leaving the ``with`` block deletes.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_run_dir(spark, "suffix-arrays")
         self._levels: list[DataFrame | None] = []
+        self._written = 0
+
+    def __enter__(self) -> SuffixLevels:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._written:
+            files, folder = fs.FileSystem.from_uri(self._folder)
+            files.delete_dir(folder)
+
+    def _write(self, array: DataFrame) -> DataFrame:
+        self._written += 1
+        path = f"{self._folder}/{self._written}"
+        array.write.parquet(path)
+        return self._spark.read.schema(array.schema).parquet(path)
 
     def add(self, docs: DataFrame, last: bool = False) -> DataFrame:
         """Scan a batch (``doc``, ``text``) against all levels and index it.
@@ -151,22 +174,19 @@ class SuffixLevels:
         before and of all unclear cells, old ones too.  The ``last`` batch is
         not indexed.
         """
-        earlier = [level for level in self._levels if level is not None]
-        rows = reduce(DataFrame.unionByName, earlier, _suffixes(docs).withColumn("old", F.lit(False)))
-        scanned = _in_order(rows).mapInArrow(_scan, _CELL + ", old boolean, kind int")
-        found = F.col("kind") != NEW
-        if last:
-            return stored(scanned.where(found).select("doc", "at", "kind"), "passages")
-        scanned = stored(scanned.where(found | ~F.col("old")), "suffix-array")
-        array = (scanned.where(~F.col("old") & (F.col("kind") != BEFORE)).drop("kind").withColumn("old", F.lit(True)))
-        for level, other in enumerate(self._levels):
-            if other is None:
-                self._levels[level] = array
-                break
-            array, self._levels[level] = stored(_in_order(array.unionByName(other)), "suffix-array"), None
-        else:
-            self._levels.append(array)
-        return scanned.where(found).select("doc", "at", "kind")
+        earlier = [level.withColumn("at", -F.col("at")) for level in self._levels if level is not None]
+        scanned = _in_order(reduce(DataFrame.unionByName, earlier, _suffixes(docs))).mapInArrow(_scan, _CELL + ", kind int")
+        if not last:
+            scanned = self._write(scanned.where("at > 0 or kind < 2"))
+            array = scanned.where((F.col("at") > 0) & (F.col("kind") != BEFORE)).drop("kind")
+            for level, other in enumerate(self._levels):
+                if other is None:
+                    self._levels[level] = array
+                    break
+                array, self._levels[level] = self._write(_in_order(array.unionByName(other))), None
+            else:
+                self._levels.append(array)
+        return stored(scanned.where(F.col("kind") != NEW).select("doc", F.abs("at").alias("at"), "kind"), "passages")
 
 
 def _places(found: DataFrame) -> DataFrame:
@@ -184,12 +204,12 @@ def _unclear_passages(docs: DataFrame, unclear: DataFrame) -> DataFrame:
                 start = np.repeat(at >> 7, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 out.append((np.full(len(start), doc), mixed(hashes(data, LENGTH)[start]).view(np.int64), start * 128 + 1))
             doc, passage, at = map(np.concatenate, zip(*out))
-            yield pa.RecordBatch.from_arrays([pa.array(passage), pa.array(passage), pa.array(doc), pa.array(at),
-                                              pa.array(np.zeros(len(at), bool))], ["gram", "cell", "doc", "at", "old"])
+            yield pa.RecordBatch.from_arrays([pa.array(passage), pa.array(doc), pa.array(at)], ["gram", "doc", "at"])
 
     passages = (docs.select("doc", "text").join(_places(unclear), "doc").select("doc", "text", "places")
-                .mapInArrow(list_passages, _CELL + ", old boolean"))
-    return (_in_order(passages).mapInArrow(_scan, _CELL + ", old boolean, kind int")
+                .mapInArrow(list_passages, "gram long, doc long, at long"))
+    return (passages.repartition("gram").sortWithinPartitions("gram", "doc", "at")
+            .select("gram", F.col("gram").alias("cell"), "doc", "at").mapInArrow(_scan, _CELL + ", kind int")
             .where(F.col("kind") == BEFORE).select("doc", "at"))
 
 
@@ -236,8 +256,9 @@ def without_repeated_passages(docs: DataFrame, batches: int = 2, id_col: str = "
     bytes, and ``spans``, the maximal removed runs.
     """
     numbered = _numbered(docs, id_col, text_col)
-    levels, parts = SuffixLevels(), id_ranges(numbered, batches, "doc")
-    found = reduce(DataFrame.unionByName, [levels.add(part, last=part is parts[-1]) for part in parts])
+    parts = id_ranges(numbered, batches, "doc")
+    with SuffixLevels(docs.sparkSession) as levels:
+        found = reduce(DataFrame.unionByName, [levels.add(part, last=part is parts[-1]) for part in parts])
     clear = found.where(F.col("kind") == BEFORE).select("doc", "at")
     passages = _unclear_passages(numbered, found.where(F.col("kind") == UNCLEAR))
     return (_cut(numbered, clear.unionByName(passages), docs.schema[id_col].dataType.simpleString())
