@@ -79,7 +79,8 @@ def cells(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     count = last - first + 1
     content = mixed(passage(first) * STEP + passage(last) + count.astype(np.uint64))
-    gram = mixed(grams[(chosen[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)])
+    # 48 bits will do: grams that collide only make more cells unclear.
+    gram = mixed(grams[(chosen[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]) >> np.uint64(16)
     return gram.view(np.int64), content.view(np.int64), first * 128 + count
 
 
