@@ -22,8 +22,9 @@ def _json_token(tok: Column) -> Column:
     """Rewrite one token from Python-literal to JSON spelling."""
     inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
     # 'it\'s "x"'  ->  "it's \"x\""
-    unescaped = F.regexp_replace(inner, r"\\'", "'")
-    requoted = F.regexp_replace(unescaped, r'(?<!\\)"', r'\\"')
+    # Bare double quotes get a backslash; escaped characters pass in pairs.
+    requoted = F.regexp_replace(inner, r'\G((?:[^\\"]|\\.)*+)"', r'$1\\"')
+    requoted = F.regexp_replace(requoted, r"\G((?:[^\\]|\\[^'])*+)\\'", "$1'")
     single_quoted = F.concat(F.lit('"'), requoted, F.lit('"'))
     out = F.when(tok.startswith("'"), single_quoted)
     for word, json_word in PYTHON_WORDS.items():
@@ -39,8 +40,13 @@ def payload_json(text: Column) -> Column:
 
 def parse_payload(text: Column) -> Column:
     """VARIANT object of a payload, or NULL when it is not a dict."""
-    parsed = F.try_parse_json(payload_json(text))
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    whole = payload_json(text)
+    parsed = F.try_parse_json(whole)
+    # The parser stops after the first value; inside brackets and inside braces
+    # the text is only valid if nothing follows it.
+    alone = (F.try_parse_json(F.concat(F.lit("["), whole, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"a":'), whole, F.lit("}"))).isNotNull())
+    return F.when(F.schema_of_variant(parsed).startswith("OBJECT") & alone, parsed)
 
 
 def param(payload: Column, key: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,17 @@ RED_SECONDS = 10
 ORANGE_SECONDS = 5
 
 # A bound is year-month-dayThour:minute; month, day, hour and minute may be unpadded.
-MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2})$"
+MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Duration text, in the report's language: "H saat M dakika S saniye".
 DURATION_TEMPLATE = "%d saat %d dakika %d saniye"
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal; passed as text, it keeps its value in every time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_minute(text: Column) -> Column:
     """TIMESTAMP_NTZ of a ``YYYY-M-DTH:M`` bound; NULL if malformed or impossible."""
     parts = [F.regexp_extract(text, MINUTE_PATTERN, i) for i in range(1, 6)]

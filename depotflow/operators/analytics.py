@@ -259,7 +259,7 @@ def hot_position_load(logs: DataFrame) -> DataFrame:
     keyed = per.select("curr_stk_id", "events", (-F.col("events")).alias("_neg_events"),
                        F.col("curr_stk_id").isNull().alias("_null_pos"))
     scanned = ordered_scan(keyed, [], ["_neg_events", "_null_pos", "curr_stk_id"],
-                           running_sum=["events"], position="rank")
+                           running_sum=["events"], position="rank", by_range=True)
     return scanned.select("curr_stk_id", "events", F.col("rank").cast("long"),
                           (F.col("cum_events") / F.lit(float(total) if total else None))
                           .alias("cumulative_share"))

@@ -23,13 +23,13 @@ def barcode_edges(barcodes: DataFrame) -> DataFrame:
             .select("barcode", F.col("curr_stk_id").alias("node")).distinct())
 
 
-def connected_positions(barcodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_positions(barcodes: DataFrame) -> DataFrame:
     """Per linked position: ``group_id`` (smallest id in its group) and ``group_size``."""
     spark = barcodes.sparkSession
     shared_dir(spark)  # make sure checkpoints have a home
     edges = barcode_edges(barcodes).checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_code = (edges.join(labels, "node").groupBy("barcode")
                    .agg(F.min("label").alias("code_label")))
         pulled = (edges.join(by_code, "barcode").groupBy("node")
@@ -45,8 +45,6 @@ def connected_positions(barcodes: DataFrame, max_rounds: int = 100) -> DataFrame
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("curr_stk_id"),
                                              F.col("label").alias("group_id"), "group_size")

@@ -28,7 +28,7 @@ MISSING_RANGE = "missing_range"
 BAD_TIME = "bad_time"
 NO_ROWS = "no_rows"
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 INTAKE_COLUMNS = ["job_id", "kind", "order_id", "range_lo", "range_hi", "action",
                   "local_host", "reason"]
@@ -73,7 +73,8 @@ def request_intake(export_jobs: DataFrame) -> DataFrame:
     judged = values.select(
         "job_id", "kind", "_bad",
         *[truthy(F.col(name)).alias(f"{name}_true") for name in keys],
-        value_text(F.col("_oid")).alias("_oid_text"),
+        # A number must be spelt as a whole one; 7.0 is none.
+        F.when(is_text(F.col("_oid")) | (F.schema_of_variant("_oid") == "BIGINT"), value_text(F.col("_oid"))).alias("_oid_text"),
         F.when(is_text(F.col("_lo")), value_text(F.col("_lo"))).alias("_lo_text"),
         F.when(is_text(F.col("_hi")), value_text(F.col("_hi"))).alias("_hi_text"),
         value_text(F.col("_act")).alias("_act_text"))

@@ -5,10 +5,11 @@ and a window with no key at all puts the whole table into one task.  A group
 here may hold a large share of the log (the whole log for the warehouse-wide
 gap, one busy worker, one large request), so the scan is split instead:
 
-1. Range-partition the rows by (keys, order).  Every range bucket then holds
-   a contiguous run of the order, and Spark's sampling splits even one huge
-   group (or one repeated timestamp, thanks to the id tie-breaker) over many
-   buckets.
+1. Cut the order into buckets by the value of its leading column: slots of
+   equal width between the smallest and the largest value.  The bucket is a
+   plain expression of the row, so every use of the rows sees the same cut,
+   whatever columns each use needs.  Where few values hold most rows, the
+   order is cut by sampled ranges instead and written once.
 2. Summarise each (group, bucket) by its row count and its last row.  That
    table has at most one row per bucket and group boundary, so it stays small.
 3. Give each bucket one "ghost" row carrying what the group's earlier buckets
@@ -22,10 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import gap_band, whole_seconds
+from depotflow.session import shared_dir
 
 _BUCKET = "_scan_bucket"
 _REAL = "_scan_real"
@@ -33,11 +35,25 @@ _OFFSET = "_scan_offset"
 _HAS_PRED = "_scan_has_pred"
 
 
+def _slot(df: DataFrame, column: str, slots: int) -> Column:
+    """A row's slot by the value of ``column``, -1 for null; larger values never get a lower slot."""
+    c = F.col(column)
+    if df.schema[column].dataType.typeName() == "timestamp_ntz":
+        # Not by way of an instant: local time can jump back.
+        value = (F.unix_date(F.to_date(c)) * 86400.0 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
+    else:
+        value = c.cast("double")
+    low, high = df.agg(F.min(value), F.max(value)).first()
+    if low is None or low == high:
+        return F.when(c.isNull(), -1).otherwise(0)
+    return F.coalesce(F.floor((value - low) / (high - low) * (slots - 1)).cast("int"), F.lit(-1))
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  prev: Sequence[str] = (), fill: Sequence[str] = (),
                  prior_max: Sequence[str] = (), running_sum: Sequence[str] = (),
                  position: str | None = None, buckets: int | None = None,
-                 keep_bucket: bool = False) -> DataFrame:
+                 keep_bucket: bool = False, by_range: bool = False) -> DataFrame:
     """Add ordered-scan columns to ``df`` within each group of ``keys``.
 
     * ``prev_<c>`` for each ``c`` in ``prev``: the value of ``c`` on the
@@ -53,26 +69,26 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` must be unique within a group (append ``id``) so the result is
     deterministic.  Null keys form a group of their own.
 
-    ``buckets`` (default: ``spark.sql.shuffle.partitions``) is the number of
-    range buckets, and one task sorts one bucket; on large inputs choose it so
-    that a bucket holds about a gigabyte of the shuffled columns.  The count
-    is fixed rather than adaptive because both halves of the scan must see
-    the same split.
+    ``buckets`` (default: 16 for each shuffle partition) is the number of
+    slots; adaptive execution packs small ones into one task.  ``by_range``
+    cuts by sampled ranges of the whole order, for leading columns that repeat
+    few values; that writes a checkpoint of ``df``.
 
-    A second scan over the output of a first one (same keys and order) must
-    reuse the first scan's buckets: pass ``keep_bucket=True`` to the first.
-    Both halves of the second scan then read one and the same range split
-    instead of sampling a new one each.
+    A second scan over the output of a first one (same keys and order) can
+    reuse its buckets: pass ``keep_bucket=True`` to the first.
     """
     keys, order, prev, fill = list(keys), list(order), list(prev), list(fill)
     prior_max, running_sum = list(prior_max), list(running_sum)
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if _BUCKET in df.columns:
         ranged = df
-    else:
+    elif by_range:
+        shared_dir(spark)  # make sure checkpoints have a home
         sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
-        ranged = df.repartitionByRange(n, *sort_cols).withColumn(_BUCKET, F.spark_partition_id())
+        ranged = df.repartitionByRange(buckets or n, *sort_cols).withColumn(_BUCKET, F.spark_partition_id()).checkpoint()
+    else:
+        ranged = df.withColumn(_BUCKET, _slot(df, order[0], buckets or 16 * n))
 
     order_key = F.struct(*[F.col(c) for c in order])
     aggs = [F.count(F.lit(1)).alias("_scan_n")]

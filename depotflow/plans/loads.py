@@ -93,10 +93,8 @@ def load_log_increment(spark: SparkSession, source: DataFrame, store: str) -> in
     return n
 
 
-def incremental_log_load(spark: SparkSession, source: DataFrame, store: str,
-                         max_runs: int = 100) -> DataFrame:
+def incremental_log_load(spark: SparkSession, source: DataFrame, store: str) -> DataFrame:
     """Run increments until no new rows arrive; return the store read back."""
-    for _ in range(max_runs):
-        if load_log_increment(spark, source, store) == 0:
-            break
+    while load_log_increment(spark, source, store):
+        pass
     return read_log_store(spark, store)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,13 +51,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only when neither is set, as in a local test session, a fresh
-    local folder is created and registered as the checkpoint folder.
+    folder).  When neither is set, a local session gets a fresh local folder;
+    any other session gets an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="depotflow-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
@@ -68,18 +69,3 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, unique folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/depotflow/{job_name}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores need none)."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local) or ".", exist_ok=True)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CSV_OPTIONS = {
@@ -21,6 +22,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # An empty string is written as "" and NULL as a bare empty field.  On
 # reading, the parser hands a bare empty field over as ``nullValue`` (a NUL
@@ -59,16 +62,16 @@ def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
     writer.format(fmt).save(path)
 
 
-def clear_partition(spark: SparkSession, path: str, schema: str) -> None:
-    """Overwrite one partition folder with an empty dataset of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """A Parquet dataset; with a ``schema``, one that was never written is empty."""
+    if not schema:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
