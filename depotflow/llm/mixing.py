@@ -6,16 +6,19 @@ share prescribes; always taking the released block with the earliest deadline
 keeps every source within one block of its target at any point of the mixture.
 
 Shares are whole parts, so the schedule repeats after as many slots as there are
-parts.  When a source has less left than one round takes, the rest is spread over
-one more round, and the other sources go on in their own proportions.  So only a
-few short rounds are scheduled, and documents find their slot from their place in
-their source.  No document is left out or repeated.
+parts.  A source that has less left than one round takes keeps its full share up
+to its last block; from there on the other sources divide the slots in their own
+proportions.  So only a few short rounds are scheduled, and documents find their
+slot from their place in their source.  No document is left out or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
+from itertools import accumulate
 from math import ceil, log2
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,13 +37,27 @@ def smoothed_parts(volumes: dict[str | None, int], exponent: float = 0.7, parts:
     return {source: max(1, round(parts * r / total)) for source, r in raised.items()}
 
 
-def fair_round(parts: dict) -> dict:
-    """The slots of each source in one round, by earliest deadline first."""
-    total = sum(parts.values())
-    released = sorted((n * total // q, -((n + 1) * total // -q), at, source)
-                      for at, (source, q) in enumerate(parts.items()) for n in range(q))
+def fair_round(parts: dict, blocks: dict | None = None) -> dict:
+    """The slots of each source in one round, by earliest deadline first.
+
+    A source keeps its full share up to the last of its ``blocks`` (at most and
+    by default its parts); from there on the others divide the slots in their
+    own proportions.
+    """
+    blocks = blocks or parts
+    ends = sorted((blocks[source] / q, blocks[source], q) for source, q in parts.items())
+    ended = list(accumulate((n for _, n, _ in ends), initial=0))
+    going = list(accumulate((-q for *_, q in ends), initial=sum(parts.values())))
+
+    def due(n: int, q: int) -> int:
+        """``q`` times the moment at which a source with ``q`` parts is due its first ``n`` blocks."""
+        i = bisect_right(ends, n / q, key=itemgetter(0))
+        return ended[i] * q + going[i] * n
+
+    released = sorted((due(n, q) // q, -(due(n + 1, q) // -q), at, source)
+                      for at, (source, q) in enumerate(parts.items()) for n in range(blocks[source]))
     slots, waiting, i = {source: [] for source in parts}, [], 0
-    for slot in range(total):
+    for slot in range(len(released)):
         while i < len(released) and released[i][0] <= slot:
             heapq.heappush(waiting, released[i][1:])
             i += 1
@@ -55,7 +72,7 @@ def schedule(blocks: dict, parts: dict) -> dict[object, list[tuple]]:
     while active := {s: min(parts[s], n) for s, n in left.items() if n}:
         rounds = min(left[s] // q for s, q in active.items())
         total = sum(active.values())
-        for source, slots in fair_round(active).items():
+        for source, slots in fair_round({s: parts[s] for s in active}, active).items():
             first = blocks[source] - left[source]
             left[source] -= rounds * len(slots)
             phases[source].append((first, blocks[source] - left[source], slot, total, slots))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,39 @@ def test_one_round_keeps_every_source_within_one_block():
                 assert abs(served - parts[source] * (t + 1) / total) < 1
 
 
+def due_blocks(blocks, parts, slots):
+    """What each source is due after so many slots, if it keeps its share until it runs out."""
+    due, going = {}, dict(blocks)
+    while going:
+        level = Fraction(slots - sum(due.values()), sum(parts[s] for s in going))
+        ended = {s: n for s, n in going.items() if n <= parts[s] * level}
+        if not ended:
+            return due | {s: parts[s] * level for s in going}
+        due |= ended
+        going = {s: n for s, n in going.items() if s not in ended}
+    return due
+
+
+@pytest.mark.parametrize("blocks, parts", [
+    ({"a": 33, "b": 10, "c": 5, "d": 1}, {"a": 400, "b": 250, "c": 200, "d": 150}),      # fewer blocks than parts
+    ({"a": 90, "b": 31, "c": 8, "d": 1}, {"a": 7, "b": 5, "c": 3, "d": 2}),              # sources end in different rounds
+    ({"a": 1, "b": 60}, {"a": 9, "b": 1}),
+])
+def test_whole_mixture_keeps_every_source_within_one_block(blocks, parts):
+    at = {}
+    for source, phases in mixing.schedule(blocks, parts).items():
+        for first, end, slot, per_round, slots in phases:
+            for n in range(end - first):
+                at[slot + n // len(slots) * per_round + slots[n % len(slots)]] = source
+    assert sorted(at) == list(range(sum(blocks.values())))
+    served = Counter()
+    for slot in range(len(at)):
+        served[at[slot]] += 1
+        due = due_blocks(blocks, parts, slot + 1)
+        assert all(abs(served[s] - due[s]) < 1 for s in blocks)
+    assert served == blocks
+
+
 def test_mixture_follows_targets_and_keeps_all(spark):
     draw = random.Random(1)
     size = {None: 150, "big": 1500, "small": 300, "tiny": 1}
@@ -91,4 +125,5 @@ def test_mixture_follows_targets_and_keeps_all(spark):
         volume[r.doc.source] += r.doc.n or 0
         at = r.slot + 1
     for source in (None, "big", "small"):
-        assert abs(volume[source] / 20 - parts[source] / 9 * at) < 8         # "tiny" leaves nine parts after one block
+        # "tiny" leaves nine parts after one block; a document that starts in a block counts there as a whole
+        assert abs(volume[source] / 20 - parts[source] / 9 * (at - 1)) < 2
