@@ -6,11 +6,16 @@ these documents needs fewer.  Certified tasks keep all but their emptiest
 sequence; tasks with a gap keep only their full sequences.  What is left over
 meets the leftovers of other tasks and is packed anew, until nothing can be
 gained.  Only lengths move between tasks, never texts.
+
+Where the order of the documents matters, a task packs short runs of neighbours
+instead, and a run hands what leaves gaps to the next one.  Sequences are always
+numbered in the order of their middle pieces.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
@@ -21,16 +26,17 @@ from pyspark.sql import DataFrame
 from depotflow.llm.common import slices, stored
 from depotflow.llm.tokens import TextEncoder
 
-_PLACED = "sequence_id long, offset long, settled boolean"
+MOST_GAPS = 0.001   # of the ids that a run of neighbours places
+_PLACED = "rank long, sequence_id long, offset long, settled boolean"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Every document's ids with ``end_id`` behind them, in pieces of at most ``size``.
 
     Per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
-    before it), ``length`` and ``ids_crc32`` (of the ids as unsigned
-    little-endian 32-bit integers).  A null text counts as empty.
+    before it), ``length``, ``ids_crc32`` (of the ids as unsigned little-endian
+    32-bit integers) and the document's columns ``keep``.  A null text counts as empty.
     """
     def cut(batches):
         encoder = TextEncoder(tokenizer)
@@ -44,12 +50,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
                     crc.append(zlib.crc32(part.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                 pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                 *(column.take(pa.array(at)) for column in batch.columns[2:])],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *keep])
 
     key = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        cut, f"doc_id {key}, piece int, start long, length long, ids_crc32 long")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(id_col, text_col, *keep).mapInArrow(
+        cut, f"doc_id {key}, piece int, start long, length long, ids_crc32 long{kept}")
 
 
 def fewest_sequences(lengths: np.ndarray, size: int) -> int:
@@ -93,45 +101,75 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return sequence, offset, np.array(filled, np.int64)
 
 
-def pack(pieces: DataFrame, size: int, rounds: int = 4, pieces_per_task: int = 1_000_000) -> DataFrame:
+def pack_runs(lengths: np.ndarray, size: int, run: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each piece: the middle piece of its sequence, its offset there, and whether it is settled.
+
+    Without ``run`` all pieces are packed at once.  Else so many neighbours are,
+    together with the pieces of earlier runs that are not settled yet.
+    """
+    middle, offset, settled = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), np.zeros(len(lengths), bool)
+    waiting = np.zeros(0, np.int64)
+    for start in range(0, len(lengths), run or len(lengths)):
+        at = np.append(waiting, np.arange(start, min(start + (run or len(lengths)), len(lengths))))
+        own = lengths[at]
+        sequence, offset[at], filled = best_fit_decreasing(own, size)
+        keep = filled == size
+        if run:                                             # later pieces may still fill larger gaps
+            fullest = np.argsort(-filled, kind="stable")
+            keep[fullest] = np.cumsum(size - filled[fullest]) <= MOST_GAPS * own.sum()
+        elif len(filled) == fewest_sequences(own, size):
+            keep[:] = True
+            keep[filled.argmin()] = filled.min() == size
+        members, count = np.argsort(sequence, kind="stable"), np.bincount(sequence)
+        middle[at] = at[members[np.cumsum(count) - count + count // 2]][sequence]
+        settled[at] = keep[sequence]
+        waiting = at[~settled[at]]
+        if run and len(waiting) > 2 * run:
+            waiting = waiting[:0]
+    return middle, offset, settled
+
+
+def pack(pieces: DataFrame, size: int, rounds: int = 4, pieces_per_task: int = 1_000_000,
+         run: int | None = None) -> DataFrame:
     """Place every piece: its ``sequence_id`` and gapless ``offset`` (from 0) there.
 
     ``pieces`` needs a column ``length`` (1 to ``size``) and keeps its others.
     The first round packs each task's rows as they come, so pieces that lie
-    near each other in the input stay near each other.  Later rounds gather
-    at most about ``pieces_per_task`` leftovers in a task.
+    near each other in the input stay near each other: in the same task, or
+    within a few times ``run`` pieces if that is given.  Later rounds gather at
+    most about ``pieces_per_task`` leftovers in a task.  ``sequence_id`` grows
+    with the place of a sequence's middle piece in the input.
     """
-    fields = pieces.drop("sequence_id", "offset", "settled").schema
+    fields = pieces.drop("rank", "sequence_id", "offset", "settled").schema
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in fields)}, {_PLACED}"
 
-    def placing(round_no: int, last: bool):
+    def placing(run: int | None, last: bool):
         def place(batches):
             table = pa.Table.from_batches(list(batches))
             if not table.num_rows:
                 return
-            lengths = table["length"].to_numpy()
-            sequence, offset, filled = best_fit_decreasing(lengths, size)
-            settled = filled == size
-            if len(filled) == fewest_sequences(lengths, size):
-                settled[:] = True
-                settled[filled.argmin()] = filled.min() == size
-            number = (round_no << 58) + (TaskContext.get().partitionId() << 34) + sequence
-            for name, values in (("sequence_id", number), ("offset", offset), ("settled", settled[sequence] | last)):
+            if "rank" in table.column_names:
+                rank = table["rank"].to_numpy()
+            else:
+                rank = (TaskContext.get().partitionId() << 34) + np.arange(table.num_rows)
+                table = table.append_column("rank", pa.array(rank))
+            middle, offset, settled = pack_runs(table["length"].to_numpy(), size, run)
+            for name, values in (("sequence_id", rank[middle]), ("offset", offset), ("settled", settled | last)):
                 table = table.append_column(name, pa.array(values))
             yield from table.to_batches(max_chunksize=100_000)
         return place
 
     todo, done, last = pieces.select(fields.names), None, rounds == 1
     for round_no in range(rounds):
-        placed = stored(todo.mapInArrow(placing(round_no, last), schema), "packing")
+        placed = stored(todo.mapInArrow(placing(None if round_no else run, last), schema), "packing")
         kept = placed.where("settled")
         done = kept if done is None else done.unionByName(kept)
         if last:
             break
-        left = placed.where("not settled").select(fields.names)
+        left = placed.where("not settled").select(*fields.names, "rank")
         tasks = ceil(left.count() / pieces_per_task)
         if not tasks:
             break
         last = tasks == 1 or round_no == rounds - 2
-        todo = left.repartition(tasks)
-    return done.drop("settled")
+        todo = left.repartition(tasks).sortWithinPartitions("rank")
+    return done.drop("settled", "rank")

@@ -1,7 +1,8 @@
 """Stages of the training-data pipeline: ``(spark, docs, snapshot folder) -> docs``.
 
 ``docs`` has the columns of the ``documents`` table; every stage but the last
-returns the same columns.
+returns the same columns.  Source mixing adds ``mixture_place``, which grows along
+the mixture: files don't keep the order of rows for whoever reads them in parallel.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from depotflow.llm.queries import ACCEPT, MIXING_BLOCK, SEQUENCE_TOKENS
 from depotflow.llm.tokens import tokenizer_file
 
 _SCORE = "_quality"
+_PLACE = "mixture_place"
+PACKING_RUN = 500   # pieces; a few blocks of the mixture
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,10 +46,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     size = F.length("text")
     volumes = mixing.source_volumes(docs, "source", size)
     mixture = mixing.mixed(docs, mixing.smoothed_parts(volumes), size, MIXING_BLOCK, volumes=volumes)
-    return mixture.repartitionByRange("slot", "before").sortWithinPartitions("slot", "before").select("doc.*")
+    return (mixture.repartitionByRange("slot", "before").sortWithinPartitions("slot", "before")
+            .select("doc.*", F.monotonically_increasing_id().alias(_PLACE)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place all documents in training sequences, near ones staying near."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, size=SEQUENCE_TOKENS)
-    return packing.pack(stored(pieces, "pieces"), SEQUENCE_TOKENS)
+    """Place all documents in training sequences, which are numbered along the mixture."""
+    pieces = stored(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, size=SEQUENCE_TOKENS,
+                                         keep=[_PLACE]), "pieces")
+    in_order = pieces.repartitionByRange(_PLACE, "piece").sortWithinPartitions(_PLACE, "piece")
+    return packing.pack(in_order, SEQUENCE_TOKENS, run=PACKING_RUN).drop(_PLACE)
