@@ -3,9 +3,10 @@
 The index keeps sorted runs of line keys, each key with the number of documents
 that hold it.  Every batch of documents adds one run on the lowest level; when a
 level has ``fanout`` runs, they are merged into one run of the next level, so
-each key is rewritten only a logarithmic number of times.  A batch is cleaned by
-merge-joining its lines with the runs and keeping those that are not in them
-often enough.
+each key is rewritten only a logarithmic number of times.  A line is common if
+enough of all documents hold it, also those of later batches.  So no document is
+cleaned before the last batch is added: then the runs are summed once, and all
+lines are joined with the common ones.
 
 A line's key is the line without white space at both ends and with A to Z in
 lower case.  Keys travel as 128-bit digests.  Everything is a DataFrame
