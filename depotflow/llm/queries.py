@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, repeated_passages, scoring, token_files
+from depotflow.llm import centroid_clusters, embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, repeated_passages, scoring, token_files
 from depotflow.llm.common import stored
 from depotflow.llm.quality import QualityModel
 from depotflow.llm.tokens import tokenizer_file
@@ -90,3 +92,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and an edited copy of it, and compare them."""
     return order_sketch_stability.compare_with_edits(_table(spark, root, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Assign all vectors to 40 clusters, and show how tight each cluster is."""
+    found, centroids = centroid_clusters.clustered(_table(spark, root, "embeddings"), k=40, width=64, rounds=5, seed=2)
+    spread = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    of_cluster = spark.createDataFrame(
+        [(i, spread.get(i, 0), sum(spread.values()), hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest())
+         for i, c in enumerate(centroids)], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return (found.join(of_cluster, "cluster")
+            .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
