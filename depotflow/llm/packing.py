@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +24,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from depotflow.llm.common import slices, stored
-from depotflow.llm.tokens import TextEncoder
+from depotflow.llm.tokens import shared_encoder
 
 MOST_GAPS = 0.001   # of the ids that a run of neighbours places
-_PLACED = "rank long, sequence_id long, offset long, settled boolean"
+_PLACED = "_rank long, sequence_id long, offset long, _settled boolean"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
-                 id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (),
+                 specials_as_text: bool = True) -> DataFrame:
     """Every document's ids with ``end_id`` behind them, in pieces of at most ``size``.
 
     Per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length``, ``ids_crc32`` (of the ids as unsigned little-endian
-    32-bit integers) and the document's columns ``keep``.  A null text counts as empty.
+    32-bit integers) and the document's columns ``keep``.  A null text counts as empty;
+    rows with the same or a null id are separate documents.  Strings of special tokens
+    are plain text unless ``specials_as_text`` is off, so that ``end_id`` stays unique.
     """
     def cut(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer, specials_as_text)
         for batch in slices(batches):
             at, piece, start, length, crc = [], [], [], [], []
             for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
@@ -129,47 +132,47 @@ def pack_runs(lengths: np.ndarray, size: int, run: int | None) -> tuple[np.ndarr
     return middle, offset, settled
 
 
-def pack(pieces: DataFrame, size: int, rounds: int = 4, pieces_per_task: int = 1_000_000,
-         run: int | None = None) -> DataFrame:
+def pack(pieces: DataFrame, size: int, pieces_per_task: int = 1_000_000, run: int | None = None) -> DataFrame:
     """Place every piece: its ``sequence_id`` and gapless ``offset`` (from 0) there.
 
-    ``pieces`` needs a column ``length`` (1 to ``size``) and keeps its others.
+    ``pieces`` needs a column ``length`` (1 to ``size``) and keeps its others, but for
+    earlier ``sequence_id`` and ``offset``.  An empty table gives an empty result.
     The first round packs each task's rows as they come, so pieces that lie
     near each other in the input stay near each other: in the same task, or
     within a few times ``run`` pieces if that is given.  Later rounds gather at
     most about ``pieces_per_task`` leftovers in a task.  ``sequence_id`` grows
     with the place of a sequence's middle piece in the input.
     """
-    fields = pieces.drop("rank", "sequence_id", "offset", "settled").schema
+    fields = pieces.drop("_rank", "sequence_id", "offset", "_settled").schema
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in fields)}, {_PLACED}"
 
     def placing(run: int | None, last: bool):
         def place(batches):
-            table = pa.Table.from_batches(list(batches))
-            if not table.num_rows:
+            batches = [b for b in batches if b.num_rows]
+            if not batches:
                 return
-            if "rank" in table.column_names:
-                rank = table["rank"].to_numpy()
+            table = pa.Table.from_batches(batches)
+            if "_rank" in table.column_names:
+                rank = table["_rank"].to_numpy()
             else:
                 rank = (TaskContext.get().partitionId() << 34) + np.arange(table.num_rows)
-                table = table.append_column("rank", pa.array(rank))
+                table = table.append_column("_rank", pa.array(rank))
             middle, offset, settled = pack_runs(table["length"].to_numpy(), size, run)
-            for name, values in (("sequence_id", rank[middle]), ("offset", offset), ("settled", settled | last)):
+            for name, values in (("sequence_id", rank[middle]), ("offset", offset), ("_settled", settled | last)):
                 table = table.append_column(name, pa.array(values))
             yield from table.to_batches(max_chunksize=100_000)
         return place
 
-    todo, done, last = pieces.select(fields.names), None, rounds == 1
-    for round_no in range(rounds):
-        placed = stored(todo.mapInArrow(placing(None if round_no else run, last), schema), "packing")
-        kept = placed.where("settled")
-        done = kept if done is None else done.unionByName(kept)
-        if last:
-            break
-        left = placed.where("not settled").select(*fields.names, "rank")
-        tasks = ceil(left.count() / pieces_per_task)
-        if not tasks:
-            break
-        last = tasks == 1 or round_no == rounds - 2
-        todo = left.repartition(tasks).sortWithinPartitions("rank")
-    return done.drop("settled", "rank")
+    todo, done, waiting, last = pieces.select(fields.names), None, inf, False
+    while True:
+        placed = stored(todo.mapInArrow(placing(None if done else run, last), schema), "packing")
+        kept = placed.where("_settled")
+        done = done.unionByName(kept) if done else kept
+        left = placed.where("not _settled").select(*fields.names, "_rank")
+        n = 0 if last else left.count()
+        if not n:
+            return done.drop("_settled", "_rank")
+        tasks = ceil(n / pieces_per_task)
+        last = tasks == 1 or n >= waiting                   # the last round settled nothing
+        waiting = n
+        todo = left.repartition(tasks).sortWithinPartitions("_rank")

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import centroid_clusters, embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, repeated_passages, scoring, token_files
+from depotflow.llm import centroid_clusters, embedding_groups, jaccard_join, line_runs, mixing, order_sketch_stability, packing, repeated_passages, scoring, token_counts, token_files
 from depotflow.llm.common import stored
 from depotflow.llm.quality import QualityModel
 from depotflow.llm.tokens import tokenizer_file
@@ -15,6 +15,7 @@ from depotflow.llm.toxicity import ToxicityModel
 from depotflow.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
+CONTEXT_TOKENS = 1024
 ACCEPT = 0.3
 MIXING_BLOCK = 200_000   # characters
 
@@ -64,6 +65,12 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
 
 
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Count the tokens of all documents and mark those that exceed a context of 1024."""
+    return token_counts.token_counts(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                     new_run_dir(spark, "token-counts"), CONTEXT_TOKENS)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place every document in training sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"),

@@ -30,23 +30,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import slices
-from depotflow.llm.tokens import TextEncoder
+from depotflow.llm.tokens import shared_encoder
 
 _SHARD = "shard int, name string, width int, n_docs long, n_ids long"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
+                      id_col: str = "doc_id", text_col: str = "text", specials_as_text: bool = True) -> None:
     """Encode every text (null: empty), end it with ``end_id``, write the files.
 
     Repeated ids stay as separate documents next to each other; a null id comes
     first.  An empty table gives an empty manifest.  Other columns are ignored.
+    Strings of special tokens are plain text unless ``specials_as_text`` is off.
     """
     key_type = docs.schema[id_col].dataType
 
     def write(batches):
         filesystem, root = fs.FileSystem.from_uri(folder)
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer, specials_as_text)
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         name, keys, ends, total = uuid.uuid4().hex, [], [0], 0
         out = None

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -30,19 +31,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; strings of special tokens are plain text."""
+    """Encodes texts with a tokenizer file.
 
-    def __init__(self, path: str, cache_pieces: int = CACHE_PIECES):
+    A special token's string inside a text is plain text, or with ``specials_as_text``
+    off what the tokenizer makes of it by default: the special token.
+    """
+
+    def __init__(self, path: str, specials_as_text: bool = True, cache_pieces: int = CACHE_PIECES):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        self._specials = [] if specials_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._cache: dict[str, bytes] = {}
         self._room = cache_pieces
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; null counts as empty."""
-        cut = [_PIECES.findall(t) if t else [] for t in texts]
+        cut = [[] if not t else [t] if any(s in t for s in self._specials) else _PIECES.findall(t) for t in texts]
         cache = self._cache
         new = {p for pieces in cut for p in pieces if p not in cache}
         if len(cache) + len(new) > self._room:
@@ -53,3 +59,9 @@ class TextEncoder:
             for piece, found in zip(order, self._tokenizer.encode_batch_fast(order, add_special_tokens=False)):
                 cache[piece] = np.array(found.ids, "<u4").tobytes()
         return [np.frombuffer(b"".join(map(cache.__getitem__, pieces)), "<u4") for pieces in cut]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, specials_as_text: bool = True) -> TextEncoder:
+    """This process's encoder: what one task has put into its cache serves the next."""
+    return TextEncoder(path, specials_as_text)
