@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from depotflow.session import new_run_dir
@@ -34,7 +35,7 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = pa.compute.run_end_encode(batch.column(key))
+        ends = pc.run_end_encode(batch.column(key))
         start = 0
         for end, value in zip(ends.run_ends.to_pylist(), ends.values.to_pylist()):
             if open_parts and value != open_key:

@@ -23,6 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def _meetings(batches, width: int):
 
 
 def _by_block(batch: pa.RecordBatch):
-    ends = pa.compute.run_end_encode(batch["block"])
+    ends = pc.run_end_encode(batch["block"])
     start = 0
     for end, block in zip(ends.run_ends.to_pylist(), ends.values.to_pylist()):
         yield block, batch.slice(start, end - start)
