@@ -5,11 +5,11 @@ and a window with no key at all puts the whole table into one task.  A group
 here may hold a large share of the log (the whole log for the warehouse-wide
 gap, one busy worker, one large request), so the scan is split instead:
 
-1. Cut the order into buckets by the value of its leading column: slots of
-   equal width between the smallest and the largest value.  The bucket is a
-   plain expression of the row, so every use of the rows sees the same cut,
-   whatever columns each use needs.  Where few values hold most rows, the
-   order is cut by sampled ranges instead and written once.
+1. Cut the order into buckets by the value of its leading column, at its
+   quantiles: a few rows with a wrong clock don't widen anyone's bucket.  The
+   bucket is a plain expression of the row, so every use of the rows sees the
+   same cut, whatever columns each use needs.  Where few values hold most rows,
+   the order is cut by sampled ranges instead and written once.
 2. Summarise each (group, bucket) by its row count and its last row.  That
    table has at most one row per bucket and group boundary, so it stays small.
 3. Give each bucket one "ghost" row carrying what the group's earlier buckets
@@ -22,7 +22,9 @@ holds more than one bucket.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,25 +37,32 @@ _OFFSET = "_scan_offset"
 _HAS_PRED = "_scan_has_pred"
 
 
-def _slot(df: DataFrame, column: str, slots: int) -> Column:
-    """A row's slot by the value of ``column``, -1 for null; larger values never get a lower slot."""
+def _number(df: DataFrame, column: str) -> Column:
+    """``column`` as a double that keeps its order."""
     c = F.col(column)
     if df.schema[column].dataType.typeName() == "timestamp_ntz":
         # Not by way of an instant: local time can jump back.
-        value = (F.unix_date(F.to_date(c)) * 86400.0 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
-    else:
-        value = c.cast("double")
-    low, high = df.agg(F.min(value), F.max(value)).first()
-    if low is None or low == high:
-        return F.when(c.isNull(), -1).otherwise(0)
-    return F.coalesce(F.floor((value - low) / (high - low) * (slots - 1)).cast("int"), F.lit(-1))
+        return (F.unix_date(F.to_date(c)) * 86400.0 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
+    return c.cast("double")
+
+
+def _with_slots(df: DataFrame, column: str, slots: int, cuts_from: DataFrame) -> DataFrame:
+    """Add each row's slot by the value of ``column``: -1 for null, and about equally many rows of ``cuts_from`` in each other."""
+    shares = [i / slots for i in range(1, slots)]
+    found = cuts_from.agg(F.percentile_approx(_number(cuts_from, column), shares)).first()[0] if shares else None
+    splits = [-inf, *sorted(set(found or [0.0])), inf]
+    value, slot = "_scan_value", "_scan_slot"
+    cut = Bucketizer(splits=splits, inputCol=value, outputCol=slot, handleInvalid="keep")
+    return (cut.transform(df.withColumn(value, _number(df, column)))
+            .withColumn(_BUCKET, F.when(F.col(value).isNull(), -1).otherwise(F.col(slot).cast("int"))).drop(value, slot))
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  prev: Sequence[str] = (), fill: Sequence[str] = (),
                  prior_max: Sequence[str] = (), running_sum: Sequence[str] = (),
                  position: str | None = None, buckets: int | None = None,
-                 keep_bucket: bool = False, by_range: bool = False) -> DataFrame:
+                 keep_bucket: bool = False, by_range: bool = False,
+                 cuts_from: DataFrame | None = None) -> DataFrame:
     """Add ordered-scan columns to ``df`` within each group of ``keys``.
 
     * ``prev_<c>`` for each ``c`` in ``prev``: the value of ``c`` on the
@@ -70,7 +79,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     deterministic.  Null keys form a group of their own.
 
     ``buckets`` (default: 16 for each shuffle partition) is the number of
-    slots; adaptive execution packs small ones into one task.  ``by_range``
+    slots; adaptive execution packs small ones into one task.  The quantiles are
+    those of ``cuts_from``, another frame with the leading column, where ``df``
+    itself is costly to compute.  ``by_range``
     cuts by sampled ranges of the whole order, for leading columns that repeat
     few values; that writes a checkpoint of ``df``.
 
@@ -88,7 +99,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
         ranged = df.repartitionByRange(buckets or n, *sort_cols).withColumn(_BUCKET, F.spark_partition_id()).checkpoint()
     else:
-        ranged = df.withColumn(_BUCKET, _slot(df, order[0], buckets or 16 * n))
+        ranged = _with_slots(df, order[0], buckets or 16 * n, df if cuts_from is None else cuts_from)
 
     order_key = F.struct(*[F.col(c) for c in order])
     aggs = [F.count(F.lit(1)).alias("_scan_n")]
@@ -142,14 +153,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def with_gaps(df: DataFrame, keys: Sequence[str] = (), ts: str = "created_at",
               order: Sequence[str] = ("created_at", "id"), out: str = "ElapsedSeconds",
-              band: str | None = None) -> DataFrame:
+              band: str | None = None, cuts_from: DataFrame | None = None) -> DataFrame:
     """Add the whole seconds since the previous row of the group (0 on its first).
 
     Rows are taken in ``order`` within each group of ``keys``; with no keys
     the gaps run across the whole frame.  Rows with a null ``ts`` must be
-    removed first.  ``band`` optionally names a green/orange/red band column.
+    removed first.  ``band`` optionally names a green/orange/red band column;
+    ``cuts_from`` is that of :func:`ordered_scan`.
     """
-    scanned = ordered_scan(df, keys, order, prev=[ts])
+    scanned = ordered_scan(df, keys, order, prev=[ts], cuts_from=cuts_from)
     gap = F.coalesce(whole_seconds(F.col(f"prev_{ts}"), F.col(ts)), F.lit(0)).cast("long")
     result = scanned.withColumn(out, gap).drop(f"prev_{ts}")
     if band:

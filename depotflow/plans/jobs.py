@@ -9,12 +9,14 @@ worker would serve next: the lowest-id valid pending request of that kind.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators import analytics, approx, changes, enrich, graph, models, quality
+from depotflow.operators import analytics, approx, changes, enrich, graph, history, models, planning, quality
 from depotflow.operators import requests as rq
-from depotflow.plans import exports, loads, reports
+from depotflow.plans import delivery, exports, loads, reports
 from depotflow.session import new_run_dir, prepare
 from depotflow.sources.tables import WarehouseTables
 
@@ -32,6 +34,10 @@ def next_request(intake: DataFrame, kind: str):
     return rq.valid_requests(intake, kind).orderBy("job_id").first()
 
 
+# The bounds when no valid request is waiting: nothing lies between them.
+NO_RANGE = {"range_lo": dt.datetime.max, "range_hi": dt.datetime.min, "action": None}
+
+
 # ------------------------------------------------------------------ requests
 
 def request_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -87,17 +93,13 @@ def order_lines_report(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_report(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS_LOGS)
-    if req is None:
-        return reports.activity_report(t, None, None)
+    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS_LOGS) or NO_RANGE
     return reports.activity_report(t, req["range_lo"], req["range_hi"], req["action"])
 
 
 def activity_summary(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS_LOGS)
-    if req is None:
-        return reports.activity_summary(t, None, None)
+    req = next_request(rq.request_intake(t.export_jobs), rq.ORDERS_LOGS) or NO_RANGE
     return reports.activity_summary(t, req["range_lo"], req["range_hi"], req["action"])
 
 
@@ -141,6 +143,11 @@ def export_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_batch_run(tables(spark, root), new_run_dir(spark, "export_batch_run"))
 
 
+def report_delivery(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "report_delivery")
+    return delivery.deliver_reports(tables(spark, root), {"default": f"{run}/default", "local": f"{run}/local"})
+
+
 def report_sink_csv(spark: SparkSession, root: str) -> DataFrame:
     return exports.report_sink_csv(tables(spark, root), new_run_dir(spark, "report_sink_csv"))
 
@@ -154,6 +161,42 @@ def incremental_log_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.incremental_log_load(spark, t.orders_logs, new_run_dir(spark, "incremental_log_load"))
 
 
+def clean_activity_log(spark: SparkSession, root: str) -> DataFrame:
+    return loads.clean_activity_log(tables(spark, root), new_run_dir(spark, "clean_activity_log"))
+
+
+# ------------------------------------------------------------ request history
+
+def request_outcome_history(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return history.request_outcome_history(t.export_job_changes, t.export_jobs)
+
+
+def request_pickup_delay(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return history.request_pickup_delay(t.export_jobs, t.export_job_changes)
+
+
+# ------------------------------------------------------------------- planning
+
+def peak_staff_daily(spark: SparkSession, root: str) -> DataFrame:
+    return planning.peak_staff_daily(tables(spark, root).orders_logs)
+
+
+def worker_hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return planning.worker_hourly_throughput(tables(spark, root).orders_logs)
+
+
+def idle_stock_positions(spark: SparkSession, root: str, idle_days: int = 30) -> DataFrame:
+    t = tables(spark, root)
+    return planning.idle_stock_positions(t.current_stocks, t.orders_logs, t.barcodes, idle_days)
+
+
+def items_ordered_together(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    t = tables(spark, root)
+    return planning.items_ordered_together(t.order_items, t.current_stocks, min_orders)
+
+
 # ----------------------------------------------------------------- analytics
 
 def user_pace_daily(spark: SparkSession, root: str) -> DataFrame:

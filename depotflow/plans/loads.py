@@ -1,4 +1,4 @@
-"""Loads: a typed snapshot of all tables, and an incremental log store."""
+"""Loads: a typed snapshot of all tables, a cleaned log, and an incremental log store."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import day_of
+from depotflow.operators.cleaning import marked_events
 from depotflow.sources import sinks
-from depotflow.sources.schemas import TABLE_KEYS, TABLE_NAMES, TABLE_SCHEMAS
+from depotflow.sources.schemas import SNAPSHOT_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 from depotflow.sources.tables import WarehouseTables
 
 LOG_STORE_SCHEMA = TABLE_SCHEMAS["orders_logs"] + ", day DATE, load BIGINT"
@@ -38,7 +39,7 @@ def source_snapshot_load(t: WarehouseTables, out: str) -> DataFrame:
     on the written copy, so ``row_count`` is what was written.
     """
     stats = []
-    for name in TABLE_NAMES:
+    for name in SNAPSHOT_TABLES:
         df = t.table(name)
         path = f"{out}/{name}"
         if name == "orders_logs":
@@ -51,6 +52,25 @@ def source_snapshot_load(t: WarehouseTables, out: str) -> DataFrame:
     return reduce(DataFrame.unionByName, stats)
 
 
+def clean_activity_log(t: WarehouseTables, out: str) -> DataFrame:
+    """Write the log's events that count and, apart from them, its other rows with their reason.
+
+    The clean log has all columns of ``orders_logs`` (see :func:`read_clean_log`);
+    both lie in ``out``, written in one pass.  Returns every row with its ``reason``,
+    as it was written.
+    """
+    marked = marked_events(t.orders_logs)
+    sinks.write_table(marked.withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("set_aside")), out, ["part"])
+    written = sinks.read_parquet(t.spark, out, f"{TABLE_SCHEMAS['orders_logs']}, reason STRING, first_id BIGINT, part STRING")
+    return written.select("id", "order_id", "order_item_id", "curr_stk_id", "customer_id", F.col("used_barcode_num").alias("barcode"),
+                          "action", "created_at", "created_by", "reason", "first_id")
+
+
+def read_clean_log(spark: SparkSession, out: str) -> DataFrame:
+    """The clean log that :func:`clean_activity_log` wrote."""
+    return sinks.read_parquet(spark, f"{out}/part=clean", TABLE_SCHEMAS["orders_logs"])
+
+
 def read_log_store(spark: SparkSession, store: str) -> DataFrame:
     """The loaded log rows with their ``day``."""
     rows = sinks.read_parquet(spark, f"{store}/rows", LOG_STORE_SCHEMA)

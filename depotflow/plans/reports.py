@@ -101,7 +101,7 @@ def order_lines_for_requests(t: WarehouseTables, intake: DataFrame) -> DataFrame
 def request_events(t: WarehouseTables, intake: DataFrame) -> DataFrame:
     """Every valid activity request's events with their per-request gaps."""
     matched = requests.range_request_matches(intake, t.orders_logs)
-    return with_gaps(matched, keys=["job_id"], band="ElapsedBand")
+    return with_gaps(matched, keys=["job_id"], band="ElapsedBand", cuts_from=t.orders_logs)
 
 
 def activity_for_requests(t: WarehouseTables, intake: DataFrame,
@@ -121,7 +121,7 @@ def summaries_for_requests(t: WarehouseTables, intake: DataFrame,
     if gapped is None:
         matched = requests.range_request_matches(intake, t.orders_logs.select(
             "id", "created_at", "action"))
-        gapped = with_gaps(matched.select("job_id", "id", "created_at"), keys=["job_id"])
+        gapped = with_gaps(matched.select("job_id", "id", "created_at"), keys=["job_id"], cuts_from=t.orders_logs)
     return summary_rows(gapped.select("job_id", "id", "created_at", "ElapsedSeconds"), ["job_id"])
 
 

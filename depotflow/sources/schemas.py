@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven warehouse tables.
+"""Declared schemas of the warehouse tables.
 
 Ids are BIGINT, ``created_at`` has no time zone, weights and volumes are
 DECIMAL(12,3), barcodes and post codes are text (they keep leading zeros).
@@ -35,6 +35,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "id BIGINT, table_name STRING, status STRING, percent INT, search_values STRING, "
         "file_name STRING, file_path STRING"
     ),
+    "export_job_changes": "id BIGINT, job_id BIGINT, status STRING, reason STRING, changed_at TIMESTAMP_NTZ",
 }
 
 # The key of each table; barcodes has none of its own and is keyed by position.
@@ -42,6 +43,8 @@ TABLE_KEYS: dict[str, str] = {name: "id" for name in TABLE_SCHEMAS}
 TABLE_KEYS["barcodes"] = "curr_stk_id"
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
+# What a snapshot copies: all tables but the history of the request queue.
+SNAPSHOT_TABLES: tuple[str, ...] = tuple(name for name in TABLE_NAMES if name != "export_job_changes")
 
 
 def schema_of(name: str) -> StructType:

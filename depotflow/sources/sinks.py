@@ -10,7 +10,7 @@ reader that trusts the outcome table never sees a half-written run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +66,18 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
     """A Parquet dataset; with a ``schema``, one that was never written is empty."""
     if not schema:
         return spark.read.parquet(path)
+    return _or_empty(spark, schema, lambda: spark.read.schema(schema).parquet(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV dataset of this module; one that was never written is empty."""
+    return _or_empty(spark, schema, lambda: spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
+
+
+def _or_empty(spark: SparkSession, schema: str, read: Callable[[], DataFrame]) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -1,11 +1,12 @@
 """Writes read back: exports, republish, CSV, loads; reruns change nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from depotflow.plans import exports, loads
+from depotflow.plans import delivery, erasure, exports, loads
 from depotflow.sources.tables import WarehouseTables
 from fixture import _rows, fixture_tables
 from oracle import data_dir
@@ -96,3 +97,70 @@ def test_snapshot_load_counts_keys(spark):
     nn = bar.where("curr_stk_id IS NOT NULL")
     assert stats["barcodes"]["key_repeats"] == nn.count() - nn.select("curr_stk_id").distinct().count()
     assert stats["orders_logs"]["row_count"] == t.orders_logs.count()
+
+
+def _files(root):
+    """Data files under ``root`` with their content."""
+    found = {}
+    for folder, _, names in os.walk(root):
+        for name in names:
+            if name.endswith((".parquet", ".csv")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    found[os.path.join(folder, name)] = f.read()
+    return found
+
+
+def test_reports_lie_under_the_root_that_their_request_chose(spark):
+    t, out = fixture_tables(spark), _out()
+    roots = {"default": f"{out}/a", "local": f"{out}/b"}
+    first = {r.job_id: r for r in delivery.deliver_reports(t, roots, dt.datetime(2024, 5, 6, 7, 8, 9)).collect()}
+    assert {k: (r.target, r.folder, r.file_name, r.row_count) for k, r in first.items()} == {
+        3: ("default", "orderList", "orders_7_20240506_070809", 4), 4: ("local", "orderList", "orders_8_20240506_070809", 1),
+        6: ("local", "orderList", "orders_-1_20240506_070809", 0), 7: ("default", "orderLog", "job_7.xlsx", 7),
+        8: ("default", "orderLog", "job_8.xlsx", 5), 16: ("default", "orderList", "orders_7_20240506_070809", 4)}
+
+    def held(folder):
+        return {target: {r.job_id for r in exports.read_reports(spark, root, folder).collect()} for target, root in roots.items()}
+
+    assert held("orderList") == {"default": {3, 16}, "local": {4}} and held("orderLog") == {"default": {7, 8}, "local": set()}
+    # Requests 4 and 7 change their root, and all names are the same and point out of their folder.
+    payload = (F.when(F.col("id") == 7, F.concat(F.lit('{"local_host": 1, '), F.expr("substr(search_values, 2)")))
+               .when(F.col("id") == 4, F.lit('{"order_id": 8}')).otherwise(F.col("search_values")))
+    moved = t.with_frames(export_jobs=t.export_jobs.withColumn("search_values", payload).withColumn("file_name", F.lit("../x")))
+    second = {r.job_id: r for r in delivery.deliver_reports(moved, roots).collect()}
+    assert second[4].target == "default" and second[7].target == "local" and second[8].file_name == "../x"
+    assert {k: r.row_count for k, r in second.items()} == {k: r.row_count for k, r in first.items()}
+    assert held("orderList") == {"default": {3, 4, 16}, "local": set()} and held("orderLog") == {"default": {8}, "local": {7}}
+    assert held("orderLogSummary") == held("orderLog")
+    assert len({r.run_at for r in second.values()}) == 1 and second[3].file_name.startswith("orders_7_2")
+
+
+def test_erased_customers_leave_no_trace(spark):
+    t, out = fixture_tables(spark), _out()
+    # Made-up customers; the second shares the first one's name.
+    people = _rows(spark, "customers", [(20, "Acme", "01000", "555-0100", "ops@example.com"), (21, "Acme", "01001", None, "b@example.com")])
+    items = t.order_items.withColumn("customer_id", F.when(F.col("order_id") == 8, 21).otherwise(F.col("customer_id")))
+    t = t.with_frames(customers=people, order_items=items)
+    exports.order_lines_export(t, out), exports.activity_export(t, out), exports.report_sink_csv(t, out)
+    before, files = {}, _files(out)
+    for folder in ("orderList", "orderLog"):
+        before[folder] = sorted(map(str, exports.read_reports(spark, out, folder).collect()))
+    chosen = erasure.largest_customer(t.order_items, t.customers)
+    assert [r.customer_id for r in chosen.collect()] == [20]
+    erasure.erase_customers(spark, out, chosen)
+    for folder, (_, personal) in erasure.PERSONAL_COLUMNS.items():
+        rows = (exports.read_csv_reports(spark, out) if "csv" in folder else exports.read_reports(spark, out, folder)).collect()
+        assert all((r[c] is None) for r in rows if r.CurrCustomerId == 20 for c in personal)
+        assert any(r.CurrCustomerId == 20 for r in rows)
+        if folder in before:
+            blank = [str(r) for r in rows]
+            for value in ("'Acme'", "'01000'", "'555-0100'", "'ops@example.com'"):
+                before[folder] = [b.replace(value, "None") if "CurrCustomerId=20," in b else b for b in before[folder]]
+            assert sorted(blank) == before[folder]
+    after = _files(out)
+    assert not any(b"ops@example.com" in content for content in after.values())
+    untouched = {f for f in files if "job_id=4/" in f or "Summary" in f}
+    assert untouched and all(after[f] == files[f] for f in untouched)
+    erasure.erase_customers(spark, out, chosen)
+    erasure.erase_customers(spark, out, spark.createDataFrame([(5,), (None,)], "customer_id long"))
+    assert _files(out) == after
