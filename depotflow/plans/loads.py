@@ -1,4 +1,4 @@
-"""Loads: a typed snapshot of all tables, a cleaned log, and an incremental log store."""
+"""Loads: a typed snapshot of all tables, a cleaned log, an incremental log store, and tables kept current by batches."""
 
 from __future__ import annotations
 
@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import day_of
+from depotflow.operators.changes import merge_by_key
 from depotflow.operators.cleaning import marked_events
+from depotflow.operators.quality import LINE_STATE_SCHEMA, upsert_line_state
+from depotflow.plans import reports
+from depotflow.plans.exports import ACTIVITY_SCHEMA
 from depotflow.sources import sinks
 from depotflow.sources.schemas import SNAPSHOT_TABLES, TABLE_KEYS, TABLE_SCHEMAS
+from depotflow.sources.store import PartStore, key_range
 from depotflow.sources.tables import WarehouseTables
 
 LOG_STORE_SCHEMA = TABLE_SCHEMAS["orders_logs"] + ", day DATE, load BIGINT"
+ENRICHED_SCHEMA = ACTIVITY_SCHEMA.replace("ElapsedSeconds BIGINT, ", "").replace(", ElapsedBand STRING", "")
 PROGRESS_SCHEMA = "load BIGINT, upto_id BIGINT"
 
 
@@ -118,3 +124,23 @@ def incremental_log_load(spark: SparkSession, source: DataFrame, store: str) ->
     while load_log_increment(spark, source, store):
         pass
     return read_log_store(spark, store)
+
+
+def line_state_store(spark: SparkSession, path: str) -> PartStore:
+    """The latest state of every order line, in ranges of lines."""
+    return PartStore(spark, path, LINE_STATE_SCHEMA, key_range("order_item_id"))
+
+
+def fold_line_states(store: PartStore, new_logs: DataFrame, epoch: int) -> list:
+    """Take a batch of log rows into the line states; returns the parts it changed."""
+    return store.fold(new_logs.where(F.col("order_item_id").isNotNull() & F.col("created_at").isNotNull()), upsert_line_state, epoch)
+
+
+def enriched_activity_store(spark: SparkSession, path: str) -> PartStore:
+    """The enriched activity log, in ranges of log ids."""
+    return PartStore(spark, path, ENRICHED_SCHEMA, key_range("id"))
+
+
+def merge_activity(store: PartStore, t: WarehouseTables, new_logs: DataFrame, epoch: int) -> list:
+    """Insert or replace the batch's events, enriched, by id; returns the parts it changed."""
+    return store.fold(reports.activity_enriched(t, new_logs), lambda old, new: merge_by_key(old, new, "id"), epoch)

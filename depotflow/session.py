@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 #  - Adaptive execution re-plans joins and aggregates at run time and splits
 #    skewed join partitions (one customer or position can own a large share
 #    of the log).
+#  - The tables' times have no zone.  Time arithmetic and event-time windows go
+#    through the session's zone, so it must be one whose clocks never jump.
 REQUIRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,7 +31,6 @@ def build_session(master: str | None = None, app_name: str = "depotflow",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.sql.session.timeZone", "UTC")
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

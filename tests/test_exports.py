@@ -47,15 +47,16 @@ def test_republish_replaces_only_chosen_requests(spark):
     # made-up correction: the two 07:01 rows and every putaway are withdrawn
     logs = t.orders_logs.where(~F.col("id").isin(5, 7, 8, 9))
     changed = t.with_frames(orders_logs=logs)
-    back = sorted(map(tuple, exports.report_republish(changed, out, [7], run=2).collect()))
+    seven, eight = (spark.createDataFrame([(i,)], "job_id long") for i in (7, 8))
+    back = sorted(map(tuple, exports.report_republish(changed, out, seven, run=2).collect()))
     counts = {}
     for row in back:
         counts[row[0]] = counts.get(row[0], 0) + 1
     assert counts == {7: 4, 8: 5}
-    twice = exports.report_republish(changed, out, [7], run=3)
+    twice = exports.report_republish(changed, out, seven, run=3)
     assert sorted(map(tuple, twice.collect())) == back
     emptied = t.with_frames(orders_logs=t.orders_logs.where(F.col("id") > 100))
-    gone = exports.report_republish(emptied, out, [8], run=4)
+    gone = exports.report_republish(emptied, out, eight, run=4)
     assert {r["job_id"] for r in gone.collect()} == {7}
 
 
