@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from depotflow.llm.common import slices, stored
-from depotflow.llm.tokens import shared_encoder
+from depotflow.llm.tokens import TEXTS_AT_ONCE, shared_encoder
 
 MOST_GAPS = 0.001   # of the ids that a run of neighbours places
 _PLACED = "_rank long, sequence_id long, offset long, _settled boolean"
@@ -43,9 +43,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
     """
     def cut(batches):
         encoder = shared_encoder(tokenizer, specials_as_text)
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             at, piece, start, length, crc = [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+            for row, ids in enumerate(encoder.encode(batch.column(1))):
                 ids = np.append(ids, end_id).astype("<u4")
                 for s in range(0, len(ids), size):
                     part = ids[s:s + size]

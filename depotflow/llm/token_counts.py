@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import slices, stored
-from depotflow.llm.tokens import shared_encoder
+from depotflow.llm.tokens import TEXTS_AT_ONCE, shared_encoder
 from depotflow.sources.sinks import read_parquet
 
 _ENTRY = "content binary, n_tokens long"
@@ -55,8 +55,8 @@ class TokenCountCache:
 
         def count(batches):
             encoder = shared_encoder(tokenizer, specials_as_text=False)
-            for batch in slices(batches):
-                n = [len(ids) for ids in encoder.encode(batch["text"].to_pylist())]
+            for batch in slices(batches, TEXTS_AT_ONCE):
+                n = [len(ids) for ids in encoder.encode(batch["text"])]
                 yield pa.RecordBatch.from_arrays([batch["content"], pa.array(n, pa.int64())], ["content", "n_tokens"])
 
         # Copies are dropped before texts are sent anywhere; they all equal their minimum.
@@ -78,5 +78,6 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int, id_col
     store = TokenCountCache(docs.sparkSession, cache, tokenizer)
     store.add(docs.select(digest.alias("content"), text.alias("text")))
     sizes = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("content"))
-    return (sizes.join(store.counts(), "content")
+    # Joined as a table of its own, so that Spark can split the rows of a text with very many copies.
+    return (sizes.join(stored(store.counts(), "token-counts"), "content")
             .select(id_col, "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import slices
-from depotflow.llm.tokens import shared_encoder
+from depotflow.llm.tokens import TEXTS_AT_ONCE, shared_encoder
 
 _SHARD = "shard int, name string, width int, n_docs long, n_ids long"
 
@@ -51,10 +51,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         name, keys, ends, total = uuid.uuid4().hex, [], [0], 0
         out = None
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             out = out or filesystem.open_output_stream(f"{root}/{name}.ids")
             keys.append(batch.column(0))
-            for ids in encoder.encode(batch.column(1).to_pylist()):
+            for ids in encoder.encode(batch.column(1)):
                 out.write(np.append(ids, end_id).astype(f"<u{width}").tobytes())
                 total += len(ids) + 1
                 ends.append(total)

@@ -2,11 +2,10 @@
 
 Byte-level and word-level BPE tokenizers never merge across white space, so a
 text may be cut before every single blank or line break that stands between
-two visible characters, and between a word and its punctuation, and the pieces'
-ids joined.  Natural text repeats its
-words, so most pieces come out of the cache; the result equals encoding the
-text at once.  Longer runs of white space stay inside their piece, because
-tokenizers treat them as one unit.
+two visible characters, and the pieces' ids joined.  Natural text repeats its
+words, so each different piece of a batch is looked up once, most come out of the
+cache, and the result equals encoding the text at once.  Texts with longer runs of
+white space are cut only where that is safe, because tokenizers treat a run as one unit.
 """
 
 from __future__ import annotations
@@ -14,15 +13,20 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# First a plain word up to its punctuation or blank, else all up to the next safe cut.
-_PIECES = re.compile(r"[ \n]?[^\W\d_]+(?=[.,;:!?|&$#*%]|[ \n]\S|\Z)"
-                     r"|(?:\A\s+|[ \n])?\S+(?:(?:\s\s+|[^\S \n])\S+)*(?:\s+\Z)?|\A\s+\Z")
-CACHE_PIECES = 800_000   # about 160 MB in a Python worker
+_CUT = "\0"
+_BLANK = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_PIECES = re.compile(r"(?:\A\s+|[ \n])?\S+(?:(?:\s\s+|[^\S \n])\S+)*(?:\s+\Z)?|\A\s+\Z")  # all up to the next safe cut
+CACHE_PIECES = 1_200_000   # about 240 MB in a Python worker
+
+TEXTS_AT_ONCE = 2000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,19 +50,45 @@ class TextEncoder:
         self._cache: dict[str, bytes] = {}
         self._room = cache_pieces
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit integers; null counts as empty."""
-        cut = [[] if not t else [t] if any(s in t for s in self._specials) else _PIECES.findall(t) for t in texts]
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        careful = pc.match_substring_regex(texts, f"{_BLANK}{_BLANK}|{_CUT}")
+        for special in self._specials:
+            careful = pc.or_(careful, pc.match_substring(texts, special))
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", f"{_CUT} "), "\n", f"{_CUT}\n")
+        cut = pc.split_pattern(marked, _CUT)
+        if not careful.true_count:
+            return cut
+        rows = cut.to_pylist()
+        for i in np.flatnonzero(careful.to_numpy(zero_copy_only=False)).tolist():
+            text = texts[i].as_py()
+            rows[i] = [text] if any(s in text for s in self._specials) else _PIECES.findall(text)
+        return pa.array(rows, cut.type)
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
         cache = self._cache
-        new = {p for pieces in cut for p in pieces if p not in cache}
-        if len(cache) + len(new) > self._room:
-            cache.clear()
-            new = {p for pieces in cut for p in pieces}
+        new = [p for p in pieces if p not in cache]
+        if len(cache) + len(new) > self._room:              # the first half has the words that come up early and often
+            cache = self._cache = dict(islice(cache.items(), self._room // 2))
+            new = [p for p in pieces if p not in cache]
         if new:
-            order = list(new)
-            for piece, found in zip(order, self._tokenizer.encode_batch_fast(order, add_special_tokens=False)):
+            for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 cache[piece] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(cache.__getitem__, pieces)), "<u4") for pieces in cut]
+        return [cache[p] for p in pieces]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers; null counts as empty."""
+        cut = self._cut(texts)
+        coded = cut.flatten().dictionary_encode()
+        of_piece, piece = self._ids(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        length = np.fromiter(map(len, of_piece), np.int64, len(of_piece)) // 4
+        known, start = np.frombuffer(b"".join(of_piece), "<u4"), np.cumsum(length) - length
+        count = length[piece]
+        end = np.concatenate([[0], np.cumsum(count)])
+        ids = known[np.repeat(start[piece] - end[:-1], count) + np.arange(end[-1])]
+        bounds = end[cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
