@@ -7,9 +7,11 @@ with all that are there, in double precision and in blocks of bounded size.  A
 vector's links are all found in its home cell, so nothing is counted twice and
 pairs never leave a task.
 
-Equal vectors travel as one node with a weight.  Recall depends on ``reach``: how
-far from a border, in standard deviations of a random step between linked
-vectors, a vector still visits the other side.  A large value finds every pair.
+Equal vectors travel as one node with a weight.  Recall depends on how far from a
+border a vector still visits the other side.  That margin is measured: the links of
+some vectors are looked up among all, and it covers nearly all of those that cross a
+border.  It is never less than ``reach`` standard deviations of a step between linked
+vectors that differ evenly in all dimensions; a large ``reach`` finds every pair.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from depotflow.llm.common import groups, slices, stored
 from depotflow.llm.components import components, local_labels
 
-BLOCK = 1024             # vectors on each side of a comparison
+BLOCK = 2048             # vectors on each side of a comparison
+PROBES = 1024            # vectors whose links are looked up to measure the margin
+COVERED = 0.995          # of their links
 SAMPLE = 20_000          # vectors that the centres are fitted on
 MOST_CENTRES = 16_384    # with 1000 dimensions, 130 MB to every worker
 REACH = 1.5
@@ -81,9 +85,40 @@ def _packed(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))))
 
 
+def _apart(centres: np.ndarray) -> np.ndarray:
+    """The distance between any two centres."""
+    return np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + 1e-12
+
+
+def _measured_margin(nodes: DataFrame, centres: np.ndarray, probes: np.ndarray, threshold: float) -> float:
+    """How far from a border vectors must visit the other side to find nearly all links of ``probes``."""
+    apart, probe_home = _apart(centres), (probes @ centres.T).argmax(1)
+
+    def measure(batches):
+        count = np.zeros(1001, np.int64)                    # by thousandths, rounded up
+        for batch in slices(batches, 2000):
+            x = _directions(_matrix(batch.column(0).to_pylist(), centres.shape[1]))
+            row, probe = np.nonzero(x @ probes.T >= threshold)
+            near = x @ centres.T
+            home, other = near.argmax(1)[row], probe_home[probe]
+            far = np.where(home == other, 0, (near[row, home] - near[row, other]) / apart[home, other])
+            count += np.bincount(np.ceil(np.clip(far, 0, 1) * 1000).astype(int), minlength=1001)
+        at = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(count[at])], ["far", "links"])
+
+    found = nodes.select("vector").mapInArrow(measure, "far long, links long").groupBy("far").agg(F.sum("links").alias("links"))
+    steps = sorted(map(tuple, found.collect()))             # at most 1001 rows
+    sought, so_far = COVERED * sum(n for _, n in steps), 0
+    for far, n in steps:
+        so_far += n
+        if so_far >= sought:
+            return far / 1000
+    return 0.0
+
+
 def _in_cells(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
     """(``cell``, ``home``, ``node``, ``weight``, ``vector``): each node at home and on visits."""
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + 1e-12
+    apart = _apart(centres)
 
     def assign(batches):
         for batch in slices(batches, 2000):
@@ -142,7 +177,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, reach: float = R
     Vectors are linked if their cosine is ``threshold`` or more.  Null and zero
     vectors, vectors with a null or non-finite component, and vectors of
     different length are linked with nothing.  ``component_id`` is the smallest
-    id that can be reached by links; the row with that id is ``kept``.
+    id that can be reached by links; the row with that id is ``kept``.  Rows with the
+    same id are separate vectors, and a row without an id is never ``kept``.
     """
     rows = stored(_packed(vectors, id_col, vector_col), "vectors")
     nodes = stored(rows.where("node is not null").groupBy("node")
@@ -151,8 +187,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, reach: float = R
     sample = [r.vector for r in nodes.orderBy("node").select("vector").limit(SAMPLE).collect()]
     width = max(map(len, sample), default=8) // 8
     k = min(MOST_CENTRES, ceil(sqrt(count)) or 1)
-    centres = spherical_centres(_directions(_matrix(sample, width)), k, threshold) if sample else np.ones((1, width))
-    margin = sqrt(1 - threshold ** 2) * min(1.0, reach / threshold / sqrt(width))
+    drawn = _directions(_matrix(sample, width))
+    centres = spherical_centres(drawn, k, threshold) if sample else np.ones((1, width))
+    margin = max(sqrt(1 - threshold ** 2) * min(1.0, reach / threshold / sqrt(width)),
+                 _measured_margin(nodes, centres, drawn[:PROBES], threshold))
     links = _links(stored(_in_cells(nodes, centres, margin), "cells"), threshold)
 
     labels = components(links.where("label != node").select("node", "label").toDF("a", "b"))
