@@ -49,6 +49,11 @@ def parse_payload(text: Column) -> Column:
     return F.when(F.schema_of_variant(parsed).startswith("OBJECT") & alone, parsed)
 
 
+def payload_texts(text: Column) -> Column:
+    """The top-level keys of a payload with their values as compact JSON, texts without quotes, in the order given."""
+    return F.map_entries(F.from_json(payload_json(text), "map<string,string>"))
+
+
 def param(payload: Column, key: str) -> Column:
     """The value of a top-level key as a VARIANT (SQL NULL when absent)."""
     return F.try_variant_get(payload, f"$['{key}']", "variant")

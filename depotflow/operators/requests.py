@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.functions.params import param, parse_payload, truthy, value_json, value_text, is_text
+from depotflow.functions.params import param, parse_payload, payload_texts, truthy, value_json, value_text, is_text
 from depotflow.functions.timecalc import parse_minute, shift_hours, whole_seconds
 
 ORDERS = "orders"
@@ -121,12 +121,19 @@ def valid_requests(intake: DataFrame, kind: str) -> DataFrame:
 
 
 def request_parameters(export_jobs: DataFrame) -> DataFrame:
-    """One row per top-level payload key of every request, whatever its status."""
-    parsed = export_jobs.select(F.col("id").alias("job_id"),
-                                parse_payload(F.col("search_values")).alias("_p"))
+    """One row per top-level payload key of every request, whatever its status.
+
+    A value keeps its spelling, such as ``1.0`` or the order of inner keys; of a
+    key that is given twice the last value counts.
+    """
+    text = F.col("search_values")
+    parsed = export_jobs.select(F.col("id").alias("job_id"), parse_payload(text).alias("_p"), payload_texts(text).alias("_texts"))
     kv = parsed.where(F.col("_p").isNotNull()).select(
-        "job_id", F.explode(F.try_variant_get("_p", "$", "map<string,variant>")).alias("param", "value"))
-    return kv.select("job_id", "param", value_json(F.col("value")).alias("value_json"),
+        "job_id", "_texts", F.explode(F.try_variant_get("_p", "$", "map<string,variant>")).alias("param", "value"))
+    spelt = F.try_element_at(F.filter("_texts", lambda e: e.key == F.col("param")), F.lit(-1))
+    return kv.select("job_id", "param",
+                     F.when(is_text(F.col("value")), value_json(F.col("value")))
+                      .otherwise(F.coalesce(spelt.value, value_json(F.col("value")))).alias("value_json"),
                      truthy(F.col("value")).alias("truthy"))
 
 

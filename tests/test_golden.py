@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from depotflow.operators import analytics, enrich
 from depotflow.operators import requests as rq
-from depotflow.plans import reports
-from fixture import fixture_tables
+from depotflow.plans import jobs, reports
+from depotflow.sources.schemas import TABLE_NAMES
+from fixture import _rows, fixture_tables
 
 LO, HI = dt.datetime(2024, 1, 1, 6, 0), dt.datetime(2024, 1, 1, 7, 1)
 
@@ -65,7 +67,6 @@ def test_projected_time_floors_in_double_precision(spark):
     for g in gaps:
         t0 = t0 + dt.timedelta(seconds=g)
         times.append(t0)
-    from fixture import _rows
     logs = _rows(spark, "orders_logs", [(i + 1, None, None, None, None, None, None, None, None, None,
                                          None, None, "pick", ts, 1) for i, ts in enumerate(times)])
     t = fixture_tables(spark).with_frames(orders_logs=logs)
@@ -102,3 +103,37 @@ def test_bulk_equals_one_request_at_a_time(spark):
         assert a == b
     lines = reports.order_lines_for_requests(t, intake)
     assert sorted(r["job_id"] for r in lines.collect()) == [3, 3, 3, 3, 4, 16, 16, 16, 16]
+
+
+def test_pick_places_and_warehouse_load(spark):
+    t = fixture_tables(spark)
+    paths = enrich.pick_place_paths(t.current_stocks, t.stocks, t.boxes, t.locations, t.warehouses)
+    assert {tuple(r) for r in paths.select("curr_stk_id", "ItemCode", "PickPlace_W", "PickPlace_L", "PickPlace_B").collect()} == {
+        (1, "SKU-A", "Main", "A-01", "Box-1"), (2, "SKU-B", None, "B-02", "Box-2"), (3, "SKU-A", None, None, None)}
+    load = analytics.warehouse_daily_load(t.orders_logs, t.current_stocks, t.boxes, t.locations, t.warehouses)
+    # Warehouse 1 holds position 1 alone; the rest resolves to no warehouse.  No event names an order line.
+    assert {tuple(r) for r in load.select("warehouse_id", "day", "events", "staff", "lines", "picks").collect()} == {
+        (1, dt.date(2024, 1, 1), 5, 1, 0, 5), (None, dt.date(2024, 1, 1), 4, 3, 0, 2)}
+
+
+def test_reports_are_empty_when_no_request_is_waiting(spark, tmp_path):
+    t = fixture_tables(spark)
+    for name in TABLE_NAMES[:-1]:
+        rows = t.table(name)
+        (rows.where("status = 'done'") if name == "export_jobs" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    for report, columns in ((jobs.activity_report, 29), (jobs.activity_summary, 5), (jobs.order_lines_report, 23)):
+        found = report(spark, str(tmp_path))
+        assert found.count() == 0 and len(found.columns) == columns
+
+
+def test_parameters_keep_their_spelling(spark):
+    payload = """{"a": 1.0, "b": {"z": 1, "b": [1, "x  y"]}, "c": "1", 'd': None, "e": 0, "a": 2.0}"""
+    table = _rows(spark, "export_jobs", [(1, "orders", "done", 0, payload, None, None)])
+    assert {r.param: (r.value_json, r.truthy) for r in rq.request_parameters(table).collect()} == {
+        "a": ("2.0", True), "b": ('{"z":1,"b":[1,"x  y"]}', True), "c": ('"1"', True), "d": ("null", False), "e": ("0", False)}
+
+
+def test_routes(spark):
+    routes = rq.report_route(rq.request_intake(fixture_tables(spark).export_jobs))
+    assert {tuple(r) for r in routes.where("job_id < 9").select("job_id", "target", "folder").collect()} == {
+        (3, "default", "orderList"), (4, "local", "orderList"), (6, "local", "orderList"), (7, "default", "orderLog"), (8, "default", "orderLog")}

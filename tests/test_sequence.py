@@ -45,3 +45,13 @@ def test_ordered_scan_matches_plain_scan(spark, rows, buckets):
         assert (r["cum_v"] or 0) == total
         assert r["pos"] == pos
     assert len(got) == len(data)
+
+
+def test_a_wrong_clock_does_not_gather_the_log_in_one_bucket(spark):
+    # Made-up log: one day of scans, and one scan of a device that lives in the year 9999.
+    logs = spark.range(4000).selectExpr("id", "timestamp_ntz'2024-05-01 00:00:00' + make_dt_interval(0, 0, 0, id * 20) AS created_at")
+    logs = logs.union(spark.sql("SELECT -1L, timestamp_ntz'9999-12-31 00:00:00'"))
+    scanned = ordered_scan(logs, [], ["created_at", "id"], position="place", buckets=20, keep_bucket=True)
+    sizes = [r["count"] for r in scanned.groupBy("_scan_bucket").count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 2 * 4000 / 20
+    assert scanned.where("place <> if(id < 0, 4001, id + 1)").isEmpty()
