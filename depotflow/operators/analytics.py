@@ -188,20 +188,14 @@ def slowest_gaps(gaps: DataFrame, k: int = 100) -> DataFrame:
     return ranked
 
 
-def with_user_names(rows: DataFrame, logs: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach ``Created_by`` (the user's name) to rows keyed by log ``id``."""
-    by = logs.select(F.col("id").alias("_lid"), F.col("created_by").alias("_uid"))
-    names = users.select(F.col("id").alias("_user_id"), F.col("name").alias("Created_by"))
-    return (rows.join(by, F.col("id") == F.col("_lid"), "left")
-                .join(names, F.col("_uid") == F.col("_user_id"), "left")
-                .drop("_lid", "_uid", "_user_id"))
-
+def slowest_gaps_topk(gaps: DataFrame, users: DataFrame, k: int = 100) -> DataFrame:
+    """Rank 1..k of the longest pauses, with the name of who logged the event.
 
-def slowest_gaps_topk(gaps: DataFrame, logs: DataFrame, users: DataFrame, k: int = 100) -> DataFrame:
-    """Rank 1..k of the longest pauses, with the name of who logged the event."""
-    ranked = slowest_gaps(gaps, k)
-    named = with_user_names(ranked.select("rank", "id", "created_at", "ElapsedSeconds"), logs, users)
-    return named.select("rank", "id", "created_at", "ElapsedSeconds", "Created_by")
+    ``gaps`` carries ``created_by``, so only k rows meet the users.
+    """
+    names = users.select(F.col("id").alias("_user_id"), F.col("name").alias("Created_by"))
+    return (slowest_gaps(gaps, k).withColumnRenamed("created_by", "_by").join(names, F.col("_by") == F.col("_user_id"), "left")
+            .select("rank", "id", "created_at", "ElapsedSeconds", "Created_by"))
 
 
 def worker_gaps(logs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import whole_seconds
-from depotflow.operators.requests import KNOWN_KINDS
+from depotflow.operators.requests import KNOWN_KINDS, ORDERS_LOGS, range_request_matches, request_intake
 from depotflow.operators.sequence import ordered_scan
 
 STARTED = "processing"
@@ -64,3 +64,35 @@ def request_pickup_delay(export_jobs: DataFrame, changes: DataFrame) -> DataFram
                          F.col("_served.changed_at").alias("served_at"), F.col("_served.status").alias("outcome"))
             .select("*", whole_seconds(F.col("created_at"), F.col("picked_up_at")).alias("wait_seconds"),
                     whole_seconds(F.col("created_at"), F.col("served_at")).alias("delay_seconds")))
+
+
+def stale_activity_reports(export_jobs: DataFrame, changes: DataFrame, logs: DataFrame) -> DataFrame:
+    """Delivered activity reports that lack events, with how many and since when.
+
+    Log ids rise as rows are written.  So a report lacks the events of its range
+    whose id is not below the smallest id of all events that happened after its
+    last delivery.  That id is found for all deliveries in one pass over the log,
+    backwards in time.
+    """
+    done = (changes.where((F.col("status") == "done") & F.col("changed_at").isNotNull())
+            .groupBy(F.col("job_id").alias("_done_job")).agg(F.max("changed_at").alias("delivered_at")))
+    requests = request_intake(export_jobs.where(F.col("table_name") == ORDERS_LOGS).withColumn("status", F.lit("pending")))
+    delivered = (requests.where(F.col("reason").isNull()).join(done, F.col("job_id") == F.col("_done_job")).drop("_done_job")).checkpoint()
+
+    def backwards(time: str):
+        return (-F.unix_micros(F.col(time).cast("timestamp"))).alias("_before")
+
+    # At one instant deliveries come first: only later events count for them.
+    moments = (delivered.select(backwards("delivered_at"), F.lit(0).alias("_event"), F.col("job_id").alias("_row"), F.lit(None).cast("long").alias("_minus_id"))
+               .unionByName(logs.where(F.col("created_at").isNotNull())
+                            .select(backwards("created_at"), F.lit(1).alias("_event"), F.col("id").alias("_row"), (-F.col("id")).alias("_minus_id"))))
+    first_later = (ordered_scan(moments, [], ["_before", "_event", "_row"], prior_max=["_minus_id"]).where(F.col("_event") == 0)
+                   .select(F.col("_row").alias("_job"), (-F.col("prior_max__minus_id")).alias("_first_later")))
+    missing = F.col("id") >= F.col("_first_later")
+    events = range_request_matches(delivered, logs.select("id", "created_at", "action"))
+    return (events.join(first_later, F.col("job_id") == F.col("_job"))
+            .groupBy("job_id").agg(F.count(F.lit(1)).alias("events"), F.count(F.when(missing, 1)).alias("missing_events"),
+                                   F.min(F.when(missing, F.col("created_at"))).alias("first_missing_at"))
+            .where(F.col("missing_events") > 0)
+            .join(delivered.select(F.col("job_id").alias("_job"), "delivered_at"), F.col("job_id") == F.col("_job"))
+            .select("job_id", "delivered_at", "events", "missing_events", "first_missing_at"))

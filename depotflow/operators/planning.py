@@ -1,12 +1,14 @@
-"""Figures for planning staff, shifts and storage."""
+"""Figures for planning staff, shifts, storage and the way that orders take."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.functions.timecalc import REQUEST_OFFSET_HOURS, shift_hours, wall_clock
+from depotflow.functions.timecalc import REQUEST_OFFSET_HOURS, shift_hours, wall_clock, whole_seconds
 from depotflow.operators.analytics import work_sessions
+from depotflow.operators.cleaning import marked_events
+from depotflow.operators.enrich import place_chain
 from depotflow.operators.sequence import ordered_scan
 
 
@@ -87,3 +89,64 @@ def items_ordered_together(order_items: DataFrame, current_stocks: DataFrame, mi
     for s in "ab":
         pairs = pairs.join(often.select(F.col("item").alias(f"item_{s}"), F.col("orders").alias(f"orders_{s}")), f"item_{s}")
     return pairs.select("item_a", "item_b", "orders_both", "orders_a", "orders_b")
+
+
+def line_step_sequences(logs: DataFrame) -> DataFrame:
+    """The sequences of steps that order lines go through, with how many lines take each and how long.
+
+    Events are those of the clean log.  Equal actions in direct succession are one step.
+    """
+    events = marked_events(logs).where(F.col("reason").isNull() & F.col("order_item_id").isNotNull() & F.col("action").isNotNull())
+    scanned = ordered_scan(events.select("order_item_id", "id", "created_at", "action"), ["order_item_id"], ["created_at", "id"],
+                           prev=["action"], cuts_from=logs)
+    is_step = F.col("prev_action").isNull() | (F.col("prev_action") != F.col("action"))
+    lines = scanned.groupBy("order_item_id").agg(
+        F.array_sort(F.collect_list(F.when(is_step, F.struct("created_at", "id", "action")))).alias("_steps"),
+        whole_seconds(F.min("created_at"), F.max("created_at")).alias("_seconds"))
+    return (lines.groupBy(F.col("_steps.action").alias("steps"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.min("order_item_id").alias("first_line"), F.avg("_seconds").alias("mean_seconds")))
+
+
+def fair_worker_pace(logs: DataFrame, current_stocks: DataFrame, boxes: DataFrame, break_minutes: int = 30) -> DataFrame:
+    """Each worker's mean gap beside the one that all workers need for the same actions at the same locations.
+
+    The gaps are first added up per worker and kind of work; all else is computed from those few rows.
+    """
+    events = marked_events(logs).where(F.col("reason").isNull() & F.col("created_by").isNotNull())
+    scanned = ordered_scan(events.select("created_by", "id", "created_at", "action", "curr_stk_id"), ["created_by"], ["created_at", "id"],
+                           prev=["created_at"], cuts_from=logs)
+    gap = whole_seconds(F.col("prev_created_at"), F.col("created_at"))
+    places = (current_stocks.select(F.col("id").alias("_pos"), "box_id")
+              .join(boxes.select(F.col("id").alias("_box"), "location_id"), F.col("box_id") == F.col("_box")).select("_pos", "location_id"))
+    work = (scanned.withColumn("_gap", gap).where(F.col("_gap") < 60 * break_minutes)
+            .join(places, F.col("curr_stk_id") == F.col("_pos"), "left")
+            .groupBy("created_by", "action", "location_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_gap").alias("_sum")))
+    usual = work.groupBy(F.col("action").alias("_a"), F.col("location_id").alias("_l")).agg((F.sum("_sum") / F.sum("_n")).alias("_usual"))
+    paced = (work.join(usual, F.col("action").eqNullSafe(F.col("_a")) & F.col("location_id").eqNullSafe(F.col("_l")))
+             .groupBy("created_by").agg(F.sum("_n").alias("gaps"), (F.sum("_sum") / F.sum("_n")).alias("mean_seconds"),
+                                        (F.sum(F.col("_n") * F.col("_usual")) / F.sum("_n")).alias("expected_seconds")))
+    return paced.withColumn("pace_index", F.when(F.col("expected_seconds") != 0, F.col("mean_seconds") / F.col("expected_seconds")))
+
+
+def activity_past_places(logs: DataFrame, stays: DataFrame, boxes: DataFrame, locations: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Every log event with the place where its item lay at that time.
+
+    ``stays`` is any history of positions in boxes (``curr_stk_id, box_id, start_at``,
+    NULL for a first stay without a known start); a stay lasts until the next one starts.
+    ``stays_since`` counts the later stays.  Stays and events of a position are read in
+    time order, and each event takes the last stay before it.
+    """
+    numbers = stays.groupBy(F.col("curr_stk_id").alias("_pos")).agg(F.count(F.lit(1)).alias("_stays"))
+    moments = (stays.where(F.col("curr_stk_id").isNotNull())
+               .select("curr_stk_id", F.col("start_at").alias("_at"), F.lit(0).alias("_event"), F.lit(0).cast("long").alias("id"),
+                       F.struct("box_id").alias("_stay"), F.lit(1).alias("_one"))
+               .unionByName(logs.where(F.col("curr_stk_id").isNotNull() & F.col("created_at").isNotNull())
+                            .select("curr_stk_id", F.col("created_at").alias("_at"), F.lit(1).alias("_event"), "id", F.lit(0).alias("_one")),
+                            allowMissingColumns=True))
+    placed = ordered_scan(moments, ["curr_stk_id"], ["_at", "_event", "id"], fill=["_stay"], running_sum=["_one"],
+                          cuts_from=logs.select(F.col("created_at").alias("_at"))).where(F.col("_event") == 1)
+    known = placed.join(numbers, F.col("curr_stk_id") == F.col("_pos")).where(F.col("cum__one") > 0).select(
+        F.col("id").alias("_placed"), F.col("_stay_filled.box_id").alias("_in_box"), (F.col("_stays") - F.col("cum__one")).alias("stays_since"))
+    return (logs.select("id").join(known, F.col("id") == F.col("_placed"), "left")
+            .join(place_chain(boxes, locations, warehouses), F.col("_in_box") == F.col("_box_id"), "left")
+            .select("id", "stays_since", "PickPlace_W", "PickPlace_L", "PickPlace_B"))

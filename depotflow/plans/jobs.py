@@ -165,6 +165,10 @@ def clean_activity_log(spark: SparkSession, root: str) -> DataFrame:
     return loads.clean_activity_log(tables(spark, root), new_run_dir(spark, "clean_activity_log"))
 
 
+def clean_barcode_labels(spark: SparkSession, root: str) -> DataFrame:
+    return loads.clean_barcode_labels(tables(spark, root), new_run_dir(spark, "clean_barcode_labels"))
+
+
 # ------------------------------------------------------------ request history
 
 def request_outcome_history(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +181,11 @@ def request_pickup_delay(spark: SparkSession, root: str) -> DataFrame:
     return history.request_pickup_delay(t.export_jobs, t.export_job_changes)
 
 
+def stale_activity_reports(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return history.stale_activity_reports(t.export_jobs, t.export_job_changes, t.orders_logs)
+
+
 # ------------------------------------------------------------------- planning
 
 def peak_staff_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +206,15 @@ def items_ordered_together(spark: SparkSession, root: str, min_orders: int = 2)
     return planning.items_ordered_together(t.order_items, t.current_stocks, min_orders)
 
 
+def line_step_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return planning.line_step_sequences(tables(spark, root).orders_logs)
+
+
+def fair_worker_pace(spark: SparkSession, root: str, break_minutes: int = 30) -> DataFrame:
+    t = tables(spark, root)
+    return planning.fair_worker_pace(t.orders_logs, t.current_stocks, t.boxes, break_minutes)
+
+
 # ----------------------------------------------------------------- analytics
 
 def user_pace_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -251,8 +269,7 @@ def action_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def slowest_gaps_topk(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     t = tables(spark, root)
-    return analytics.slowest_gaps_topk(reports.elapsed_seconds(t.orders_logs), t.orders_logs,
-                                       t.users, k)
+    return analytics.slowest_gaps_topk(reports.elapsed_seconds(t.orders_logs, keep=("created_by",)), t.users, k)
 
 
 def user_red_gap_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import day_of
+from depotflow.operators import cleaning
 from depotflow.operators.changes import merge_by_key
 from depotflow.operators.cleaning import marked_events
 from depotflow.operators.quality import LINE_STATE_SCHEMA, upsert_line_state
@@ -77,6 +78,16 @@ def read_clean_log(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_parquet(spark, f"{out}/part=clean", TABLE_SCHEMAS["orders_logs"])
 
 
+def clean_barcode_labels(t: WarehouseTables, out: str) -> DataFrame:
+    """Write the usable labels, each pair once, to ``out/labels`` and the others, with their reason, to ``out/set_aside``."""
+    marked = f"{out}/marked"
+    sinks.write_table(cleaning.clean_barcode_labels(t.barcodes, t.current_stocks), marked)
+    rows = sinks.read_parquet(t.spark, marked)
+    sinks.write_table(rows.where(F.col("reason").isNull()).select("curr_stk_id", F.col("clean").alias("barcode")).distinct(), f"{out}/labels")
+    sinks.write_table(rows.where(F.col("reason").isNotNull()), f"{out}/set_aside")
+    return rows
+
+
 def read_log_store(spark: SparkSession, store: str) -> DataFrame:
     """The loaded log rows with their ``day``."""
     rows = sinks.read_parquet(spark, f"{store}/rows", LOG_STORE_SCHEMA)

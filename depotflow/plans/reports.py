@@ -39,8 +39,12 @@ def order_lines_enriched(t: WarehouseTables, lines: DataFrame | None = None,
 
 
 def order_lines_report(t: WarehouseTables, order_id: int) -> DataFrame:
-    """The order lines report of one order."""
-    return order_lines_enriched(t, t.order_items.where(F.col("order_id") == F.lit(order_id)))
+    """The order lines report of one order; only its own positions are resolved."""
+    lines = t.order_items.where(F.col("order_id") == F.lit(order_id))
+    needed = lines.select(F.col("curr_stk_id").alias("_needed")).distinct()
+    own = t.with_frames(current_stocks=t.current_stocks.join(needed, F.col("id") == F.col("_needed"), "left_semi"),
+                        barcodes=t.barcodes.join(needed, F.col("curr_stk_id") == F.col("_needed"), "left_semi"))
+    return order_lines_enriched(own, lines)
 
 
 def activity_enriched(t: WarehouseTables, logs: DataFrame | None = None) -> DataFrame:
@@ -83,11 +87,11 @@ def activity_summary(t: WarehouseTables, range_lo: dt.datetime, range_hi: dt.dat
     return summary_rows(gapped)
 
 
-def elapsed_seconds(logs: DataFrame) -> DataFrame:
-    """Whole-log gaps: every row with a ``created_at``, in (created_at, id) order."""
-    dated = logs.where(F.col("created_at").isNotNull()).select("id", "created_at")
+def elapsed_seconds(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Whole-log gaps: every row with a ``created_at``, in (created_at, id) order, with the columns ``keep``."""
+    dated = logs.where(F.col("created_at").isNotNull()).select("id", "created_at", *keep)
     return with_gaps(dated, band="ElapsedBand").select("id", "created_at", "ElapsedSeconds",
-                                                       "ElapsedBand")
+                                                       "ElapsedBand", *keep)
 
 
 # ---------------------------------------------------------------- bulk forms
