@@ -6,6 +6,9 @@ difference of both sizes over their sum tells which dictionary knows it
 better.  The difference over the whole text, that of its worst block and the
 shrinking of its most repetitive block are calibrated to the likelihood that
 a reader would call the text good.
+
+Where there is too little labelled text to choose from, less than four
+dictionaries' worth, a dictionary is simply its last ``DICTIONARY_BYTES``.
 """
 
 from __future__ import annotations

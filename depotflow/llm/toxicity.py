@@ -21,8 +21,9 @@ import numpy as np
 from depotflow.llm.calibration import fit_logistic, likelihood
 
 SPAN, DECAY, WIDTH = 6, 0.6, 24
+LONGEST = WIDTH - 2         # letters of a word between its end marks; longer words are read in parts
 CACHE_WORDS = 1_000_000
-TRAINING_WORDS = 25_000
+TRAINING_WORDS = 25_000     # of clean texts, drawn at random; words that mark toxic texts all take part
 _STEPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 _SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 _LOOKALIKE = dict(zip("013457@$", "oieastas"))
@@ -30,12 +31,13 @@ _TABLE = 32 ** 3
 
 
 def _letter(c: str) -> int:
-    """1 to 26 for a to z and their look-alikes, 27 for other letters, 0 for the rest."""
+    """1 to 26 for a to z and their look-alikes, 27 for other Latin letters, 0 for the rest."""
     base = unicodedata.normalize("NFKD", _LOOKALIKE.get(c, c))[:1]
     return ord(base) - 96 if "a" <= base <= "z" else 27 if c.isalpha() else 0
 
 
 _LETTERS = np.array([_letter(chr(i)) for i in range(0x250)], np.int32)
+_OTHER_SCRIPTS = np.array([27, 30, 31], np.int32)           # three codes in turn; 28 and 29 mark a word's ends
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -43,7 +45,7 @@ def _codes(words: list[str]) -> np.ndarray:
     out = np.zeros((len(words), WIDTH + SPAN), np.int32)
     for row, word in zip(out, words):
         c = np.frombuffer(word[:3 * WIDTH].encode("utf-32-le", "surrogatepass"), np.uint32)
-        c = np.where(c < len(_LETTERS), _LETTERS[np.minimum(c, len(_LETTERS) - 1)], 27)
+        c = np.where(c < len(_LETTERS), _LETTERS[np.minimum(c, len(_LETTERS) - 1)], _OTHER_SCRIPTS[c % 3])
         c = c[c > 0][:WIDTH - 2]
         row[0], row[1:len(c) + 1], row[len(c) + 1] = 28, c, 29
     return out
@@ -63,14 +65,14 @@ def _size(codes: np.ndarray) -> np.ndarray:
 
 def _parts(word: str) -> list[str]:
     """Overlapping parts of a very long word, or the word itself."""
-    return [word] if len(word) <= WIDTH else [word[i:i + WIDTH] for i in range(0, len(word), WIDTH // 2)]
+    return [word] if len(word) <= LONGEST else [word[i:i + LONGEST] for i in range(0, len(word), LONGEST // 2)]
 
 
 def _words(text: str | None) -> list[str]:
     text = (text or "").lower()
     words = text.split()
     words += [m.replace(" ", "") for m in _SPACED.findall(text)]
-    return words if max(map(len, words), default=0) <= WIDTH else [p for w in words for p in _parts(w)]
+    return words if max(map(len, words), default=0) <= LONGEST else [p for w in words for p in _parts(w)]
 
 
 class ToxicityModel:
