@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depotflow.operators import analytics, approx, changes, enrich, graph, history, models, planning, quality
 from depotflow.operators import requests as rq
 from depotflow.plans import delivery, exports, loads, reports
-from depotflow.session import new_run_dir, prepare
+from depotflow.session import new_run_dir, prepare, shared_dir
 from depotflow.sources.tables import WarehouseTables
 
 
@@ -347,7 +347,9 @@ def user_pace_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def red_gap_risk_model(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    examples = models.scan_features(t.orders_logs, t.current_stocks, t.boxes, t.locations)
+    shared_dir(spark)                                       # where checkpoints go
+    # Written once: the split, every step of the fit and the scoring all read the examples.
+    examples = models.scan_features(t.orders_logs, t.current_stocks, t.boxes, t.locations).checkpoint()
     _, scored = models.red_gap_risk_model(examples)
     return scored
 
