@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,10 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices that keep a Python worker's memory small."""
+    """Cut Arrow batches into slices that keep a Python worker's memory small; give back what is left over at the end."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # workers outlive tasks, and glibc keeps what they free
+        trim(0)
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 _CUT = "\0"
 _BLANK = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _PIECES = re.compile(r"(?:\A\s+|[ \n])?\S+(?:(?:\s\s+|[^\S \n])\S+)*(?:\s+\Z)?|\A\s+\Z")  # all up to the next safe cut
-CACHE_PIECES = 1_200_000   # about 240 MB in a Python worker
+CACHE_PIECES = 2_000_000   # about 60 MB in a Python worker
 
 TEXTS_AT_ONCE = 2000
 
@@ -47,8 +47,12 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._specials = [] if specials_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._cache: dict[str, bytes] = {}
         self._room = cache_pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        # Of each known piece, in the order of hashes: its hash, and where its ids start and end in ``_ids``.
+        self._hash, self._span, self._ids = np.empty(0, np.int64), np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
 
     def _cut(self, texts: pa.Array) -> pa.ListArray:
         """The pieces of each text."""
@@ -66,27 +70,33 @@ class TextEncoder:
             rows[i] = [text] if any(s in text for s in self._specials) else _PIECES.findall(text)
         return pa.array(rows, cut.type)
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        cache = self._cache
-        new = [p for p in pieces if p not in cache]
-        if len(cache) + len(new) > self._room:              # the first half has the words that come up early and often
-            cache = self._cache = dict(islice(cache.items(), self._room // 2))
-            new = [p for p in pieces if p not in cache]
-        if new:
-            for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                cache[piece] = np.array(found.ids, "<u4").tobytes()
-        return [cache[p] for p in pieces]
+    def _spans(self, pieces: list[str]) -> np.ndarray:
+        """Where the ids of each piece lie; pieces are told apart by 64-bit hashes."""
+        wanted = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+        at = np.searchsorted(self._hash, wanted)
+        known = self._hash[np.minimum(at, len(self._hash) - 1)] == wanted if len(self._hash) else np.zeros(len(pieces), bool)
+        new = np.flatnonzero(~known)
+        if len(self._hash) + len(new) > self._room:
+            self._forget()
+            at, new = np.zeros(len(pieces), np.int64), np.arange(len(pieces))
+        if len(new):
+            new = new[np.argsort(wanted[new])]
+            found = [e.ids for e in self._tokenizer.encode_batch_fast([pieces[i] for i in new.tolist()], add_special_tokens=False)]
+            end = len(self._ids) + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            spans = np.column_stack([np.append(len(self._ids), end[:-1]), end])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self._hash, self._span = np.insert(self._hash, at[new], wanted[new]), np.insert(self._span, at[new], spans, axis=0)
+            at = np.searchsorted(self._hash, wanted)
+        return self._span[at].astype(np.int64)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; null counts as empty."""
         cut = self._cut(texts)
         coded = cut.flatten().dictionary_encode()
-        of_piece, piece = self._ids(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-        length = np.fromiter(map(len, of_piece), np.int64, len(of_piece)) // 4
-        known, start = np.frombuffer(b"".join(of_piece), "<u4"), np.cumsum(length) - length
-        count = length[piece]
+        span, piece = self._spans(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        count = (span[:, 1] - span[:, 0])[piece]
         end = np.concatenate([[0], np.cumsum(count)])
-        ids = known[np.repeat(start[piece] - end[:-1], count) + np.arange(end[-1])]
+        ids = self._ids[np.repeat(span[piece, 0] - end[:-1], count) + np.arange(end[-1])]
         bounds = end[cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
