@@ -35,8 +35,9 @@ _WIDTH = LENGTH - GRAM + 1                                     # grams in a pass
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, np.uint64)
 _CELL = "gram long, cell long, doc long, at long"              # at: 128 * first start + number of passages
-#: In a scan, ``at`` is negative for cells of earlier batches.
+#: In a scan, ``at`` is negative for cells of earlier batches, and has _COPY added for known copies.
 BEFORE, UNCLEAR, NEW = 0, 1, 2
+_COPY = 64
 
 
 def _joined(h: np.ndarray, n: int, more: np.ndarray, m: int) -> np.ndarray:
@@ -89,6 +90,20 @@ def _bytes(texts: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(t, np.uint8) if t else np.empty(0, np.uint8) for t in texts.to_pylist()]
 
 
+def _copies_apart(gram: np.ndarray, cell: np.ndarray, doc: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Mark the cells that repeat an earlier one of these, and give each a gram of its own.
+
+    They need no comparison any more, so a passage that very many documents share
+    sends one cell from here to where its gram is compared, and not all of them.
+    """
+    order = np.lexsort((at, doc, cell, gram))
+    same = (gram[order[1:]] == gram[order[:-1]]) & (cell[order[1:]] == cell[order[:-1]])
+    copy = np.zeros(len(gram), bool)
+    copy[order[1:][same]] = True
+    own = (mixed(doc.astype(np.uint64) * STEP + at.astype(np.uint64)) >> np.uint64(16)).view(np.int64)
+    return [pa.array(c) for c in (np.where(copy, own, gram), cell, doc, at + _COPY * copy)]
+
+
 def _suffixes(docs: DataFrame) -> DataFrame:
     def index(batches):
         for batch in slices(batches, 200):
@@ -96,9 +111,9 @@ def _suffixes(docs: DataFrame) -> DataFrame:
                      if len(data) >= LENGTH]
             if found:
                 doc, gram, content, at = zip(*found)
+                of_doc = np.repeat(doc, [len(g) for g in gram])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(gram)), pa.array(np.concatenate(content)),
-                     pa.array(np.repeat(doc, [len(g) for g in gram])), pa.array(np.concatenate(at))],
+                    _copies_apart(np.concatenate(gram), np.concatenate(content), of_doc, np.concatenate(at)),
                     ["gram", "cell", "doc", "at"])
     return docs.select("doc", "text").mapInArrow(index, _CELL)
 
@@ -134,6 +149,9 @@ def _scan(batches):
 
 
 def _scanned(columns: list[np.ndarray], kind: np.ndarray) -> pa.RecordBatch:
+    *others, at = columns
+    copy = (at > 0) & (at & _COPY > 0)
+    columns, kind = [*others, at - _COPY * copy], np.where(copy, BEFORE, kind)
     return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(kind, pa.int32())],
                                       ["gram", "cell", "doc", "at", "kind"])
 
@@ -205,7 +223,8 @@ def _unclear_passages(docs: DataFrame, unclear: DataFrame) -> DataFrame:
                 start = np.repeat(at >> 7, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 out.append((np.full(len(start), doc), mixed(hashes(data, LENGTH)[start]).view(np.int64), start * 128 + 1))
             doc, passage, at = map(np.concatenate, zip(*out))
-            yield pa.RecordBatch.from_arrays([pa.array(passage), pa.array(doc), pa.array(at)], ["gram", "doc", "at"])
+            gram, _, *rest = _copies_apart(passage, passage, doc, at)
+            yield pa.RecordBatch.from_arrays([gram, *rest], ["gram", "doc", "at"])
 
     passages = (docs.select("doc", "text").join(_places(unclear), "doc").select("doc", "text", "places")
                 .mapInArrow(list_passages, "gram long, doc long, at long"))
