@@ -74,10 +74,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                    .repartitionByRange(last_first).sortWithinPartitions(last_first, "text")
                    .mapInArrow(within, schema), "fingerprints")
     ends = found.where("part is not null")
-    in_order = Window.orderBy("part", "at_end")  # two rows per task
+    in_order = Window.orderBy("part")                       # numbers only, one for each task
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seams = (ends.select("doc_id", "text", "at_end", F.coalesce(F.lead("text").over(in_order),
-                                                                F.first("text").over(everywhere)).alias("following"))
-             .where("at_end").repartition(max(1, ends.count() // 2), "doc_id").mapInArrow(across, schema))
+    parts = ends.select("part").distinct().select(
+        "part", F.coalesce(F.lead("part").over(in_order), F.first("part").over(everywhere)).alias("next_part"))
+    firsts = ends.where("not at_end").select(F.col("part").alias("next_part"), F.col("text").alias("following"))
+    seams = (ends.where("at_end").select("doc_id", "text", "part").join(parts, "part").join(firsts, "next_part")
+             .select("doc_id", "text", "following").mapInArrow(across, schema))
     columns = [f.split()[0] for f in _RESULT.split(", ")]
     return found.where("part is null").unionByName(seams).select(columns)
