@@ -89,9 +89,10 @@ def stale_activity_reports(export_jobs: DataFrame, changes: DataFrame, logs: Dat
     first_later = (ordered_scan(moments, [], ["_before", "_event", "_row"], prior_max=["_minus_id"]).where(F.col("_event") == 0)
                    .select(F.col("_row").alias("_job"), (-F.col("prior_max__minus_id")).alias("_first_later")))
     missing = F.col("id") >= F.col("_first_later")
-    events = range_request_matches(delivered, logs.select("id", "created_at", "action"))
-    return (events.join(first_later, F.col("job_id") == F.col("_job"))
-            .groupBy("job_id").agg(F.count(F.lit(1)).alias("events"), F.count(F.when(missing, 1)).alias("missing_events"),
+    # The id goes with the request into the match, so that events are counted there and only counts are shuffled.
+    asked = delivered.join(first_later, F.col("job_id") == F.col("_job")).drop("_job").checkpoint()
+    events = range_request_matches(asked, logs.select("id", "created_at", "action"), keep=("_first_later",))
+    return (events.groupBy("job_id").agg(F.count(F.lit(1)).alias("events"), F.count(F.when(missing, 1)).alias("missing_events"),
                                    F.min(F.when(missing, F.col("created_at"))).alias("first_missing_at"))
             .where(F.col("missing_events") > 0)
             .join(delivered.select(F.col("job_id").alias("_job"), "delivered_at"), F.col("job_id") == F.col("_job"))

@@ -4,12 +4,14 @@ All events and requests are made up for the tests.
 """
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from depotflow.operators import ranges, requests
+from depotflow.operators import history, ranges, requests
 from depotflow.operators.pace import pace_stats
 from depotflow.operators.sequence import with_gaps
+from fixture import _rows, fixture_tables
 
 T = dt.datetime
 
@@ -36,3 +38,13 @@ def test_a_range_of_a_year_is_made_of_few_cells(spark):
     covered = sorted((c.cell * c["size"], (c.cell + 1) * c["size"]) for c in cells if c["size"])
     assert all(a[1] == b[0] for a, b in zip(covered, covered[1:]))
     assert (covered[-1][1] - covered[0][0]) * 60 == (year.first().range_hi - year.first().range_lo).total_seconds()
+
+
+def test_events_of_delivered_reports_are_counted_where_they_are_matched(spark):
+    t = fixture_tables(spark)
+    changes = _rows(spark, "export_job_changes", [(1, 7, "done", None, T(2024, 1, 1, 6, 0, 10))])
+    stale = history.stale_activity_reports(t.export_jobs, changes, t.orders_logs)
+    assert [(r.job_id, r.events, r.missing_events) for r in stale.collect()] == [(7, 7, 5)]
+    plan = stale._jdf.queryExecution().optimizedPlan().toString()
+    # No other join lies between the match of ranges and the count.
+    assert re.search(r"Aggregate \[job_id[^\n]*\n([^\n]*Project[^\n]*\n)?[^\n]*Join Inner[^\n]*_log_day", plan), plan
