@@ -4,13 +4,16 @@ All events and requests are made up for the tests.
 """
 
 import datetime as dt
+import os
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
 from depotflow.operators import history, ranges, requests
 from depotflow.operators.pace import pace_stats
 from depotflow.operators.sequence import with_gaps
+from depotflow.streaming import logs as streams
 from fixture import _rows, fixture_tables
 
 T = dt.datetime
@@ -48,3 +51,14 @@ def test_events_of_delivered_reports_are_counted_where_they_are_matched(spark):
     plan = stale._jdf.queryExecution().optimizedPlan().toString()
     # No other join lies between the match of ranges and the count.
     assert re.search(r"Aggregate \[job_id[^\n]*\n([^\n]*Project[^\n]*\n)?[^\n]*Join Inner[^\n]*_log_day", plan), plan
+
+
+def test_repeats_are_removed_from_several_files_at_once(spark):
+    base = tempfile.mkdtemp(prefix="depotflow-test-")
+    logs = fixture_tables(spark).orders_logs.coalesce(1)
+    for round_ in range(4):                                 # each file repeats all rows under new ids
+        logs.withColumn("id", F.col("id") + 100 * round_).write.mode("append").parquet(f"{base}/landing")
+    streams.run_dedup(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint")
+    assert sorted(r.id for r in streams.read_deduplicated(spark, f"{base}/out").collect()) == list(range(1, 11))
+    batches = {name for _, folders, _ in os.walk(f"{base}/out") for name in folders if name.startswith("batch=")}
+    assert batches == {"batch=0"}
