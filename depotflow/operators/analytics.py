@@ -7,6 +7,8 @@ or the large customer is split over many tasks instead of one.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from depotflow.operators.pace import pace_stats
 from depotflow.operators.sequence import ordered_scan, with_gaps
 
 ORDER = ("created_at", "id")
+EVENTS_PER_TASK = 1_000_000
 
 
 def _dated(logs: DataFrame, *required: str) -> DataFrame:
@@ -71,15 +74,25 @@ def position_warehouses(current_stocks: DataFrame, boxes: DataFrame, locations:
 
 def warehouse_daily_load(logs: DataFrame, current_stocks: DataFrame, boxes: DataFrame,
                          locations: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Per warehouse and day: events, distinct staff, distinct lines, picks."""
+    """Per warehouse and day: events, distinct staff, distinct lines, picks.
+
+    Nearly every event has a line of its own that day, so telling lines apart takes
+    memory for each event.  The events are dealt to as many tasks as their number
+    asks for, and each line is counted where its first worker is.
+    """
     pos = position_warehouses(current_stocks, boxes, locations, warehouses)
-    rows = (_dated(logs).select("curr_stk_id", "created_at", "created_by", "order_item_id", "action")
-            .join(pos, F.col("curr_stk_id") == F.col("_pos_id"), "left"))
-    return rows.groupBy("warehouse_id", day_of(F.col("created_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("created_by").alias("staff"),
-        F.countDistinct("order_item_id").alias("lines"),
-        F.count(F.when(F.col("action") == "pick", 1)).alias("picks"))
+    slim = _dated(logs).select("curr_stk_id", day_of(F.col("created_at")).alias("day"), "created_by", "order_item_id",
+                               F.coalesce(F.col("action") == "pick", F.lit(False)).alias("_pick"))
+    rows = slim.join(pos, F.col("curr_stk_id") == F.col("_pos_id"), "left")
+    line = ["warehouse_id", "day", "order_item_id"]
+    tasks = max(int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(logs.count() / EVENTS_PER_TASK))
+    by_line = rows.repartition(tasks, *line).groupBy(*line, "created_by").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("_pick").alias("picks"))
+    first = F.row_number().over(Window.partitionBy(*line).orderBy("created_by")) == 1
+    by_worker = by_line.withColumn("_new_line", first & F.col("order_item_id").isNotNull()).groupBy("warehouse_id", "day", "created_by").agg(
+        F.sum("events").alias("events"), F.count_if("_new_line").alias("lines"), F.sum("picks").alias("picks"))
+    return by_worker.groupBy("warehouse_id", "day").agg(
+        F.sum("events").alias("events"), F.count("created_by").alias("staff"), F.sum("lines").alias("lines"), F.sum("picks").alias("picks"))
 
 
 def customer_line_volume(order_items: DataFrame) -> DataFrame:

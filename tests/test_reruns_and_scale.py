@@ -3,7 +3,9 @@
 All rows and payloads are made up for the tests.
 """
 
+import datetime as dt
 import os
+import re
 import subprocess
 import sys
 import tempfile
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.functions.params import parse_payload
+from depotflow.operators import analytics
 from depotflow.operators.sequence import with_gaps
 from depotflow.plans import exports
 from depotflow.sources import sinks
@@ -81,3 +84,16 @@ print("ROWS", rows.count())
     env = os.environ | {"TZ": "Europe/Istanbul", "PYTHONPATH": f"{here}:{os.path.dirname(here)}"}
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert "ROWS 7" in done.stdout, done.stdout + done.stderr[-2000:]
+
+
+def test_daily_load_deals_events_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "EVENTS_PER_TASK", 2, raising=False)
+    day = dt.datetime(2024, 1, 1, 6)
+    # Two workers share line 7; others have no action, line, worker or known position.
+    events = [(1, 7, "pick", 1), (1, 7, "pick", 2), (1, 7, None, 2), (1, None, "Pick", 1), (1, 8, "move", None), (9, 7, "pick", 1)] * 4
+    logs = spark.createDataFrame([(pos, line, action, day, by) for pos, line, action, by in events],
+                                 "curr_stk_id BIGINT, order_item_id BIGINT, action STRING, created_at TIMESTAMP_NTZ, created_by BIGINT")
+    t = fixture_tables(spark)
+    load = analytics.warehouse_daily_load(logs, t.current_stocks, t.boxes, t.locations, t.warehouses)
+    assert sorted(map(tuple, load.collect()), key=str) == [(1, day.date(), 20, 2, 2, 8), (None, day.date(), 4, 1, 1, 4)]
+    assert re.search(r"hashpartitioning\(warehouse_id#\d+L, day#\d+, order_item_id#\d+L, 12\)", load._jdf.queryExecution().toString())
