@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_SENT = 4_000_000                                       # keys that every executor can hold at once
+
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
     """Rows added, removed or changed between two snapshots of one table.
@@ -42,9 +44,32 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "id",
     by value), so merging the same batch twice equals merging it once.
     """
     columns = list(columns or target.columns)
-    row = F.struct(*[F.col(c) for c in columns if c != key])
-    latest = (batch.select(*columns).groupBy(key).agg(F.max(row).alias("_row"))
-              .select(key, *[F.col(f"_row.{c}").alias(c) for c in columns if c != key]))
+    latest = _latest(batch.select(*columns), [key])
     kept = target.select(*columns).join(latest.select(F.col(key).alias("_bk")),
                                         F.col(key) == F.col("_bk"), "left_anti")
     return kept.unionByName(latest.select(*columns))
+
+
+def _latest(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key: the largest by value."""
+    rest = [c for c in batch.columns if c not in keys]
+    return (batch.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_row"))
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+
+
+def merge_in_place(target: DataFrame, batch: DataFrame, keys: DataFrame, key: str, near: str,
+                   most_sent: int = MOST_SENT) -> DataFrame:
+    """:func:`merge_by_key` for wide rows that lie together by ``near``, a column that follows from the key.
+
+    ``keys`` are the batch's keys (``near`` and ``key``).  Those that replace a row of
+    ``target`` are sent to its rows, which then need no shuffle.  Only where
+    there are more than ``most_sent`` of them, the rows are dealt by ``near`` instead.
+    """
+    asked = keys.select(F.col(key).alias("_bk"), F.col(near).alias("_bn"))
+    same = F.col(key) == F.col("_bk")
+    replaced = asked.join(target.select(key), same, "left_semi").distinct().checkpoint()
+    if replaced.count() <= most_sent:
+        kept = target.join(F.broadcast(replaced), same, "left_anti")
+    else:
+        kept = target.repartition(near).join(replaced.repartition("_bn"), (F.col(near) == F.col("_bn")) & same, "left_anti")
+    return kept.unionByName(_latest(batch.select(*target.columns), [near, key]))

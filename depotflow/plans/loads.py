@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import day_of
 from depotflow.operators import cleaning
-from depotflow.operators.changes import merge_by_key
+from depotflow.operators.changes import merge_in_place
 from depotflow.operators.cleaning import marked_events
 from depotflow.operators.quality import LINE_STATE_SCHEMA, upsert_line_state
 from depotflow.plans import reports
 from depotflow.plans.exports import ACTIVITY_SCHEMA
 from depotflow.sources import sinks
 from depotflow.sources.schemas import SNAPSHOT_TABLES, TABLE_KEYS, TABLE_SCHEMAS
-from depotflow.sources.store import PartStore, key_range
+from depotflow.sources.store import PART, PartStore, key_range
 from depotflow.sources.tables import WarehouseTables
 
 LOG_STORE_SCHEMA = TABLE_SCHEMAS["orders_logs"] + ", day DATE, load BIGINT"
@@ -154,4 +154,6 @@ def enriched_activity_store(spark: SparkSession, path: str) -> PartStore:
 
 def merge_activity(store: PartStore, t: WarehouseTables, new_logs: DataFrame, epoch: int) -> list:
     """Insert or replace the batch's events, enriched, by id; returns the parts it changed."""
-    return store.fold(reports.activity_enriched(t, new_logs), lambda old, new: merge_by_key(old, new, "id"), epoch)
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_in_place(old, reports.activity_enriched(t, new, near=PART), new, "id", PART)
+    return store.fold(new_logs, merge, epoch, dealt=True)

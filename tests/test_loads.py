@@ -5,8 +5,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from depotflow.functions.timecalc import day_of
-from depotflow.plans import loads
+from depotflow.operators.changes import merge_by_key, merge_in_place
+from depotflow.plans import loads, reports
+from depotflow.session import setting
 from depotflow.sources import sinks
+from depotflow.sources.store import FILES_PER_PART
 from depotflow.sources.tables import WarehouseTables
 from oracle import data_dir
 
@@ -30,3 +33,38 @@ def test_increments_and_a_crashed_load_give_each_row_once(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
     assert loads.load_log_increment(spark, logs, store) == 0
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_enriched_events_stay_with_their_part(spark):
+    t = WarehouseTables(spark, data_dir("odd"))
+    logs = t.orders_logs.withColumn("part", F.col("id") % 5)
+    with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        got = reports.activity_enriched(t, logs, near="part").withColumn("task", F.spark_partition_id())
+        tasks = got.groupBy("part").agg(F.countDistinct("task").alias("n")).collect()
+        assert len(tasks) == 5 and {r["n"] for r in tasks} == {1}
+    assert _rows(got.drop("part", "task")) == _rows(reports.activity_enriched(t))
+
+
+def test_rows_merged_in_place_equal_a_merge_by_key(spark):
+    old = spark.createDataFrame([(i, i // 10, f"old {i}") for i in range(40)], "id long, part long, name string")
+    new = spark.createDataFrame([(i, i // 10, f"new {i} {n}") for i in range(35, 45) for n in range(2)], old.schema)
+    want = _rows(merge_by_key(old, new))
+    assert len(want) == 45
+    for most_sent in (5, 4):                                # five keys replace a row
+        assert _rows(merge_in_place(old, new, new, "id", "part", most_sent).select(old.columns)) == want
+
+
+def test_many_small_merges_leave_few_files(spark):
+    t = WarehouseTables(spark, data_dir("sf0.001"))
+    store = loads.enriched_activity_store(spark, tempfile.mkdtemp(prefix="depotflow-merge-"))
+    first = t.orders_logs.agg(F.min("id")).first()[0]
+    batches = FILES_PER_PART + 3
+    for epoch in range(batches):
+        loads.merge_activity(store, t, t.orders_logs.where(F.col("id").between(first + epoch, first + epoch + 1)), epoch)
+    merged = t.orders_logs.where(F.col("id") <= first + batches)
+    assert _rows(store.read()) == _rows(reports.activity_enriched(t, merged))
+    assert len(store.read().inputFiles()) <= (FILES_PER_PART + 1) * len(store.parts())
